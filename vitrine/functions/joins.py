@@ -1,0 +1,44 @@
+"""Join helpers: broadcast a side only after proving it is small.
+
+Lookups such as postcode ranges and category names are fixed in size, but a
+broadcast is only safe if that holds for the data actually read.  The check
+counts at most ``max_rows + 1`` rows, so it never scans more than it needs;
+above the bound the side is joined without a hint and Spark's planner (with
+adaptive execution) picks a shuffle join instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookup rows that may be shipped to every task.  Postcode prefixes have five
+# digits, so a per-prefix lookup stays below this bound.
+MAX_BROADCAST_ROWS = 200_000
+
+_checked: dict[tuple[int, int], bool] = {}
+
+
+def fits(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows; the answer is cached per plan."""
+    key = (df.semanticHash(), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unhinted."""
+    return F.broadcast(df) if fits(df, max_rows) else df
+
+
+def broadcast_bounded_by(df: DataFrame, bound_source: DataFrame, factor: int = 1,
+                         max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Broadcast ``df`` whose row count cannot exceed ``factor`` times that of ``bound_source``.
+
+    Used for small derived tables, such as state centres grouped by a code that
+    only the range lookup supplies: checking the source avoids computing the
+    derived table twice.
+    """
+    bound = max(max_rows // max(factor, 1), 1)
+    return F.broadcast(df) if fits(bound_source, bound) else df
