@@ -7,6 +7,7 @@ import os
 from decimal import Decimal
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = [
@@ -26,12 +27,17 @@ def duckdb_frame(sql: str, root: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, Decimal):
         return float(v)
+    if v is pd.NaT:
+        return None
     if hasattr(v, "isoformat") and not isinstance(v, str):
-        return str(v)[:19]
+        text = str(v)[:19]
+        return text[:10] if text.endswith(" 00:00:00") else text
     try:
         if pd.isna(v):
             return None

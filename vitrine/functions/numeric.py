@@ -22,7 +22,7 @@ def _as_integer(col: Column, scale: int) -> Column:
     return (col * F.lit(10**scale)).cast(_WIDE) if scale else col.cast(_WIDE)
 
 
-def _half_up_units(num: Column, den: Column, places: int, scale: int) -> Column:
+def half_up_units(num: Column, den: Column, places: int, scale: int) -> Column:
     """Signed ``round_half_up(num/den, places) * 10^places`` as a long, NULL when den is 0."""
     a = F.abs(_as_integer(num, scale))
     b = F.abs(_as_integer(den, scale))
@@ -38,14 +38,14 @@ def half_up_ratio(num: Column, den: Column, places: int = 4, scale: int = 0) ->
     ``num`` and ``den`` hold integers, or decimals with at most ``scale``
     places.  NULL when either is NULL or ``den`` is 0.
     """
-    return _half_up_units(num, den, places, scale).cast("double") / F.lit(float(10**places))
+    return half_up_units(num, den, places, scale).cast("double") / F.lit(float(10**places))
 
 
 def half_up_ratio_decimal(
     num: Column, den: Column, places: int = 2, scale: int = 0, precision: int = 28
 ) -> Column:
     """``num / den`` rounded half up to ``places`` decimals, as ``decimal(precision, places)``."""
-    units = _half_up_units(num, den, places, scale).cast(_WIDE)
+    units = half_up_units(num, den, places, scale).cast(_WIDE)
     return (units / F.lit(10**places)).cast(T.DecimalType(precision, places))
 
 
