@@ -10,7 +10,21 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vitrine.plans import audit, categories, customers, delivery, geography, reviews, sales, sellers, shipping
+from vitrine.plans import (
+    audit,
+    categories,
+    customers,
+    delivery,
+    extracts,
+    geography,
+    models,
+    reviews,
+    sales,
+    sellers,
+    shipping,
+)
+from vitrine.sources import ingest
+from vitrine.sources.store import TableStore
 from vitrine.sources.tables import Tables, load_tables
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -26,6 +40,45 @@ def _job(report: Callable[[Tables], DataFrame]) -> Job:
     return run
 
 
+def _stored_job(report: Callable[[Tables, TableStore], DataFrame], folder: str) -> Job:
+    """A report that writes tables, storing them under ``<shared folder>/vitrine/<folder>``."""
+
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return report(load_tables(spark, root), TableStore.shared(spark, folder))
+
+    run.__name__ = report.__name__
+    run.__qualname__ = report.__name__
+    run.__doc__ = report.__doc__
+    return run
+
+
+def _ingest_job(step: Callable[[SparkSession, str, TableStore], DataFrame], folder: str) -> Job:
+    """An ingest step reading raw tables under ``root`` and storing typed ones in the shared folder."""
+
+    def run(spark: SparkSession, root: str) -> DataFrame:
+        return step(spark, root, TableStore.shared(spark, folder))
+
+    run.__name__ = step.__name__
+    run.__qualname__ = step.__name__
+    run.__doc__ = step.__doc__
+    return run
+
+
+# Setup, ingest and extracts (write tables, then return what they read back)
+setup_typed_tables = _ingest_job(ingest.setup_typed_tables, "typed")
+ingest_order_headers = _ingest_job(ingest.ingest_order_headers, "typed")
+ingest_order_reviews = _ingest_job(ingest.ingest_order_reviews, "typed")
+ingest_lookup_tables = _ingest_job(ingest.ingest_lookup_tables, "typed")
+deduplicate_fact_rows = _ingest_job(ingest.deduplicate_fact_rows, "clean")
+materialize_locations = _stored_job(extracts.materialize_locations, "lookups")
+export_extract = _stored_job(extracts.export_extract, "extracts/daily")
+main_dashboard_extracts = _stored_job(extracts.main_dashboard_extracts, "extracts/main")
+other_report_extracts = _stored_job(extracts.other_report_extracts, "extracts/other")
+
+# Learned models
+delivery_days_model = _job(models.delivery_days_model)
+low_review_classifier = _job(models.low_review_classifier)
+
 # Geography and audits
 build_locations = _job(geography.build_locations)
 orphan_customer_zips = _job(geography.orphan_customer_zips)
