@@ -68,11 +68,13 @@ class TableStore:
         p, fs = self._fs(f"{self.root}/{name}/_published")
         if not fs.exists(p):
             return []
-        found = []
+        by_version: dict[str, str] = {}
         for status in fs.listStatus(p):
             version, _, folder = status.getPath().getName().partition("=")
-            found.append((version, folder))
-        return sorted(found)
+            # A replayed write may publish its version twice; both copies hold the
+            # same rows, so one per version is kept.
+            by_version[version] = max(folder, by_version.get(version, ""))
+        return sorted(by_version.items())
 
     def versions(self, name: str) -> list[str]:
         return [v for v, _ in self._markers(name)]
@@ -85,9 +87,16 @@ class TableStore:
         markers = self._markers(name)
         return f"{self.root}/{name}/{markers[-1][1]}" if markers else None
 
-    def paths(self, name: str) -> list[str]:
-        """Data folders of all published versions, for tables that grow by appended versions."""
-        return [f"{self.root}/{name}/{folder}" for _, folder in self._markers(name)]
+    def paths(self, name: str, before: str | None = None) -> list[str]:
+        """Data folders of all published versions (optionally only those below ``before``).
+
+        Used for tables that grow by appending one version per batch.
+        """
+        return [
+            f"{self.root}/{name}/{folder}"
+            for version, folder in self._markers(name)
+            if before is None or version < before
+        ]
 
     def write(self, name: str, df: DataFrame, version: str | None = None, fmt: str = "parquet",
               **options) -> str:
@@ -103,15 +112,17 @@ class TableStore:
     def read(self, name: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
         path = self.path(name)
         if path is None:
+            if schema is not None:
+                return self.spark.createDataFrame([], schema)
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
         reader = self.spark.read.format(fmt).options(**options)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(path)
 
-    def read_all(self, name: str, schema, fmt: str = "parquet") -> DataFrame:
-        """Union of every published version (empty with ``schema`` when none is)."""
-        paths = self.paths(name)
+    def read_all(self, name: str, schema, fmt: str = "parquet", before: str | None = None) -> DataFrame:
+        """Union of the published versions (below ``before`` if given); empty with ``schema`` when none."""
+        paths = self.paths(name, before)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.format(fmt).schema(schema).load(paths)
