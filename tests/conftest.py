@@ -24,9 +24,15 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="vitrine-tests-")
-        session.conf.set("spark.checkpoint.dir", scratch)
-        session.sparkContext.setCheckpointDir(scratch)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-tests-"))
     yield session
     session.stop()
+
+
+@pytest.fixture
+def scratch(spark):
+    """A fresh folder under the session's shared folder, for tests that write tables."""
+    from vitrine.sources.store import shared_root
+
+    return os.path.join(shared_root(spark), "tests", next(tempfile._get_candidate_names()))
