@@ -136,6 +136,7 @@ average_rating = _job(reviews.average_rating)
 # Sellers
 seller_sales = _job(sellers.seller_sales)
 seller_monthly_top = _job(sellers.seller_monthly_top)
+seller_review_scores = _job(sellers.seller_review_scores)
 approx_heavy_sellers = _job(sellers.approx_heavy_sellers)
 
 # Shipping

@@ -110,7 +110,7 @@ def delivery_days_model(t: Tables) -> DataFrame:
         stages=[
             StringIndexer(inputCol="customer_state", outputCol="state_index", handleInvalid="keep"),
             VectorAssembler(inputCols=DELIVERY_NUMERIC + ["state_index"], outputCol="features"),
-            GBTRegressor(lossType="absolute", maxIter=60, maxDepth=4, stepSize=0.1, seed=11, maxBins=64),
+            GBTRegressor(lossType="absolute", maxIter=25, maxDepth=4, stepSize=0.25, seed=11, maxBins=64),
         ]
     )
     model = pipeline.fit(train)
@@ -174,7 +174,7 @@ def low_review_classifier(t: Tables) -> DataFrame:
             StringIndexer(inputCol="customer_state", outputCol="state_index", handleInvalid="keep"),
             StringIndexer(inputCol="order_status", outputCol="status_index", handleInvalid="keep"),
             VectorAssembler(inputCols=REVIEW_NUMERIC + ["state_index", "status_index"], outputCol="features"),
-            GBTClassifier(maxIter=40, maxDepth=4, stepSize=0.1, seed=13, maxBins=64),
+            GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=13, maxBins=64),
         ]
     )
     model = pipeline.fit(data.where(_before_cutoff()))

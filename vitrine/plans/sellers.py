@@ -53,6 +53,34 @@ def seller_monthly_top(t: Tables) -> DataFrame:
     )
 
 
+def seller_review_scores(t: Tables) -> DataFrame:
+    """Reviews, mean score and low-score share per seller.
+
+    A review counts once for every distinct seller of its order (repeated
+    review rows each count); sellers whose orders have no scored review are
+    absent.  Sorted by mean score, lowest first, to find poorly rated sellers.
+    """
+    shipments = t.items.select("order_id", "seller_id").distinct()
+    scores = (
+        t.reviews.where(F.col("review_score").isNotNull())
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.sum("review_score").alias("_sum"),
+            F.count_if(F.col("review_score") <= 2).alias("_low"),
+        )
+    )
+    agg = shipments.join(scores, "order_id", "inner").groupBy("seller_id").agg(
+        F.sum("_n").alias("reviews"), F.sum("_sum").alias("_sum"), F.sum("_low").alias("_low")
+    )
+    return agg.select(
+        "seller_id",
+        "reviews",
+        half_up_ratio(F.col("_sum"), F.col("reviews")).alias("avg_score"),
+        half_up_ratio(F.col("_low"), F.col("reviews")).alias("low_share"),
+    ).orderBy("avg_score", "seller_id")
+
+
 def approx_heavy_sellers(t: Tables, support: float = 0.01, error: float = 0.005) -> DataFrame:
     """Sellers holding more than ``support`` of all item rows, found in one pass.
 
