@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from datetime import date
+from datetime import datetime
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -41,41 +41,85 @@ def test_upsert_replaces_keys_and_ignores_a_replayed_batch(spark, scratch):
     assert got == [("", 30), ("d1", 1), ("d2", 20), ("d3", 4)]
 
 
-def _events(spark, rows):
-    schema = "order_id string, day date, category string, price decimal(18,2), kind string"
-    return spark.createDataFrame(rows, schema)
+ORDER_COLUMNS = ("order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+                 "order_approved_at string, order_delivered_carrier_date timestamp_ntz, "
+                 "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz")
+ITEM_COLUMNS = ("order_id string, order_item_id int, product_id string, seller_id string, "
+                "shipping_limit_date timestamp_ntz, price decimal(18,2), freight_value decimal(18,2)")
+PAY_COLUMNS = ("order_id string, payment_sequential int, payment_type string, payment_installments int, "
+               "payment_value decimal(18,2)")
 
 
-def test_category_merge_counts_items_arriving_before_and_after_their_order(spark, scratch):
-    store = TableStore(spark, scratch)
-    merge = streams._merge_category_batch(store)
-    d = date(2018, 1, 1)
-    # Batch 0: an item whose order comes later, and an order with its item.
-    merge(_events(spark, [("o1", None, "alpha", Decimal("5.00"), "item"), ("o2", d, None, None, "order"),
-                          ("o2", None, "beta", Decimal("7.00"), "item")]), 0)
-    # Batch 1: the late order; replaying batch 0 afterwards must change nothing.
-    merge(_events(spark, [("o1", d, None, None, "order"), ("o3", None, None, Decimal("1.00"), "item")]), 1)
-    merge(_events(spark, [("o1", None, "alpha", Decimal("5.00"), "item")]), 0)
-    got = sorted((r.category, float(r.revenue)) for r in store.read(streams.CATEGORY_REVENUE).collect())
-    assert got == [("alpha", 5.0), ("beta", 7.0)]
+def _order(spark, order_id, customer_id, day):
+    row = (order_id, customer_id, "delivered", datetime(2018, 1, day, 12), None, None, None, None)
+    return spark.createDataFrame([row], ORDER_COLUMNS)
+
+
+def _item(spark, order_id, product_id, price):
+    return spark.createDataFrame([(order_id, 1, product_id, "s1", None, Decimal(price), Decimal("0.00"))], ITEM_COLUMNS)
+
+
+def test_category_stream_counts_items_arriving_before_and_after_their_order(spark, scratch):
+    orders_in, items_in = f"{scratch}/orders", f"{scratch}/items"
+    store, checkpoint = TableStore(spark, f"{scratch}/tables"), f"{scratch}/checkpoint"
+    products = spark.createDataFrame([("p1", "cat_a"), ("p2", "cat_b"), ("p3", None)],
+                                     "product_id string, product_category_name string")
+    names = spark.createDataFrame([("cat_a", "alpha"), ("cat_b", "beta")],
+                                  "product_category_name string, product_category_name_english string")
+
+    def run():
+        streams.category_days_at_top_stream(spark, orders_in, items_in, products, names, store, checkpoint)
+
+    # Wave 1: an item whose order comes later, and an order with its item.
+    _item(spark, "o1", "p1", "5.00").write.mode("append").parquet(items_in)
+    _order(spark, "o2", "c1", 1).write.mode("append").parquet(orders_in)
+    _item(spark, "o2", "p2", "7.00").write.mode("append").parquet(items_in)
+    run()
+    # Wave 2: the late order, and an item of an unknown product.
+    _order(spark, "o1", "c1", 1).write.mode("append").parquet(orders_in)
+    _item(spark, "o2", "p3", "1.00").write.mode("append").parquet(items_in)
+    run()
+    run()
+    got = sorted((r.category or "", float(r.revenue)) for r in store.read(streams.CATEGORY_REVENUE).collect())
+    assert got == [("", 1.0), ("alpha", 5.0), ("beta", 7.0)]
     board = streams.category_days_at_top_view(store).collect()
     assert [(r.product_category, r.no_of_days) for r in board] == [("beta", 1)]
 
 
-def test_customer_merge_handles_payments_before_orders(spark, scratch):
-    store = TableStore(spark, scratch)
+def test_customer_stream_handles_payments_before_orders(spark, scratch):
+    orders_in, pays_in = f"{scratch}/orders", f"{scratch}/payments"
+    store, checkpoint = TableStore(spark, f"{scratch}/tables"), f"{scratch}/checkpoint"
     people = spark.createDataFrame([("c1", "u1")], "customer_id string, customer_unique_id string")
-    merge = streams._merge_customer_batch(store, people)
-    schema = "order_id string, customer_id string, payment_value decimal(18,2), kind string"
-    merge(spark.createDataFrame([("o1", None, Decimal("10.00"), "payment"), ("o2", "c1", None, "order")], schema), 0)
-    merge(spark.createDataFrame([("o1", "c1", None, "order"), ("o9", "nobody", None, "order"),
-                                 ("o1", None, Decimal("2.50"), "payment")], schema), 1)
-    merge(spark.createDataFrame([("o2", "c1", None, "order")], schema), 1)
+
+    def pay(order_id, value):
+        return spark.createDataFrame([(order_id, 1, "boleto", 1, Decimal(value))], PAY_COLUMNS)
+
+    def run():
+        streams.customer_value_stream(spark, orders_in, pays_in, people, store, checkpoint)
+
+    pay("o1", "10.00").write.mode("append").parquet(pays_in)
+    _order(spark, "o2", "c1", 2).write.mode("append").parquet(orders_in)
+    run()
+    _order(spark, "o1", "c1", 3).write.mode("append").parquet(orders_in)
+    _order(spark, "o9", "nobody", 3).write.mode("append").parquet(orders_in)
+    pay("o1", "2.50").write.mode("append").parquet(pays_in)
+    run()
+    run()
     got = sorted((r.customer or "", r.no_of_orders, r.total_order_value and float(r.total_order_value))
                  for r in streams.customer_value_view(store).collect())
     assert got == [("", 1, None), ("u1", 2, 12.5)]
 
 
+def test_a_replayed_fold_changes_nothing(spark, scratch):
+    store = TableStore(spark, scratch)
+    fold = streams._fold_customer_value(store)
+    batch = spark.createDataFrame([("u1", 1, Decimal("3.00"), 1)],
+                                  "customer string, no_of_orders long, paid decimal(38,2), payment_rows long")
+    fold(batch, 0)
+    fold(batch, 0)
+    assert [(r.customer, r.no_of_orders) for r in store.read(streams.CUSTOMER_VALUE).collect()] == [("u1", 1)]
+
+
 def test_daily_sales_stream_restarts_without_double_counting(spark, scratch):
     landing, checkpoint = f"{scratch}/landing", f"{scratch}/checkpoint"
     store = TableStore(spark, f"{scratch}/tables")
