@@ -114,6 +114,7 @@ quarterly_sales = _job(sales.quarterly_sales)
 quarterly_sales_corrected = _job(sales.quarterly_sales_corrected)
 quarterly_sales_by_year = _job(sales.quarterly_sales_by_year)
 payment_type_mix = _job(sales.payment_type_mix)
+payment_installment_mix = _job(sales.payment_installment_mix)
 sales_trend_line = _job(sales.sales_trend_line)
 sales_forecast = _job(sales.sales_forecast)
 

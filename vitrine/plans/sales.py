@@ -143,6 +143,28 @@ def payment_type_mix(t: Tables) -> DataFrame:
     )
 
 
+def payment_installment_mix(t: Tables) -> DataFrame:
+    """Payments per purchase month, payment type and number of installments, with their orders and value.
+
+    Shows how buyers spread card payments over time.  Payment rows of unknown
+    orders are ignored; repeated rows each count.
+    """
+    orders = t.orders.select("order_id", month_string().alias("month"))
+    per_order = t.payments.groupBy("order_id", "payment_type", "payment_installments").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("payment_value").alias("_value")
+    )
+    return (
+        per_order.join(orders, "order_id", "inner")
+        .groupBy("month", "payment_type", "payment_installments")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.sum("_rows").alias("payments"),
+            money(F.sum("_value")).alias("payment_value"),
+        )
+        .orderBy("month", "payment_type", "payment_installments")
+    )
+
+
 def _trend_points(t: Tables) -> DataFrame:
     daily = daily_sales(t).where(F.col("revenue").isNotNull())
     return daily.select(
@@ -172,11 +194,8 @@ def sales_forecast(t: Tables, horizon_days: int = 30) -> DataFrame:
     effects are a seven-row aggregate, so nothing is collected to the driver.
     """
     points = _trend_points(t)
-    fit = points.agg(
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.max("day").alias("last_day"),
-    )
+    fit = points.agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"))
+    last_day = daily_sales(t).agg(F.max("day").alias("last_day"))
     slope = fit.select(F.coalesce("slope", F.lit(0.0))).scalar()
     intercept = fit.select(F.coalesce("intercept", F.lit(0.0))).scalar()
     effects = (
@@ -184,7 +203,7 @@ def sales_forecast(t: Tables, horizon_days: int = 30) -> DataFrame:
         .groupBy(F.dayofweek(F.to_date("day")).alias("_weekday"))
         .agg(F.avg("_residual").alias("weekday_effect"))
     )
-    future = fit.where(F.col("last_day").isNotNull()).select(
+    future = last_day.where(F.col("last_day").isNotNull()).select(
         F.explode(
             F.sequence(
                 F.date_add(F.to_date("last_day"), 1),
