@@ -60,13 +60,11 @@ def box_plot(values: DataFrame, col: str) -> DataFrame:
     """Quartiles (linear interpolation), whiskers within 1.5 IQR and the outlier count of ``col``.
 
     The quartiles are a one-row aggregate that the second aggregate reads as
-    scalar subqueries, so the fences reach every task as constants without a
+    one scalar subquery, so the fences reach every task as constants without a
     join.
     """
-    quartiles = values.agg(F.percentile(col, QUARTILES).alias("_q"))
-    q1 = quartiles.select(F.col("_q")[0]).scalar()
-    q3 = quartiles.select(F.col("_q")[2]).scalar()
-    med = quartiles.select(F.col("_q")[1]).scalar()
+    quartiles = values.agg(F.percentile(col, QUARTILES).alias("_q")).scalar()
+    q1, med, q3 = quartiles[0], quartiles[1], quartiles[2]
     low_fence = q1 - F.lit(1.5) * (q3 - q1)
     high_fence = q3 + F.lit(1.5) * (q3 - q1)
     v = F.col(col)

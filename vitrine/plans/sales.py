@@ -194,10 +194,14 @@ def sales_forecast(t: Tables, horizon_days: int = 30) -> DataFrame:
     effects are a seven-row aggregate, so nothing is collected to the driver.
     """
     points = _trend_points(t)
-    fit = points.agg(F.regr_slope("y", "x").alias("slope"), F.regr_intercept("y", "x").alias("intercept"))
+    fit = points.agg(
+        F.struct(
+            F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
+            F.coalesce(F.regr_intercept("y", "x"), F.lit(0.0)).alias("intercept"),
+        )
+    ).scalar()
+    slope, intercept = fit["slope"], fit["intercept"]
     last_day = daily_sales(t).agg(F.max("day").alias("last_day"))
-    slope = fit.select(F.coalesce("slope", F.lit(0.0))).scalar()
-    intercept = fit.select(F.coalesce("intercept", F.lit(0.0))).scalar()
     effects = (
         points.withColumn("_residual", F.col("y") - (intercept + slope * F.col("x")))
         .groupBy(F.dayofweek(F.to_date("day")).alias("_weekday"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import month_string
@@ -36,12 +36,15 @@ def seller_monthly_top(t: Tables) -> DataFrame:
         .groupBy("month", "seller_id")
         .agg(F.sum("price").alias("seller_revenue"))
     )
-    w = Window.partitionBy("month")
-    ranked = monthly.withColumn("_max", F.max("seller_revenue").over(w)).withColumn(
-        "month_revenue", F.sum("seller_revenue").over(w)
+    # Month figures come from a distributed aggregate and are broadcast back:
+    # one row per calendar month, so the broadcast is bounded by the time span,
+    # and no single task has to hold all sellers of a month.
+    months = monthly.groupBy("month").agg(
+        F.max("seller_revenue").alias("_max"), F.sum("seller_revenue").alias("month_revenue")
     )
     return (
-        ranked.where(F.col("seller_revenue") == F.col("_max"))
+        monthly.join(F.broadcast(months), "month", "inner")
+        .where(F.col("seller_revenue") == F.col("_max"))
         .select(
             "month",
             "seller_id",
