@@ -149,3 +149,11 @@ def test_growth_and_waterfall(t):
     assert got == [("2018-01", 130.0, None, None), ("2018-02", 112.0, 130.0, -0.1385), ("2018-04", 110.0, None, None)]
     got = rows(sales.sales_waterfall(t), "month", "opening", "closing")
     assert got == [("2018-01", 0.0, 130.0), ("2018-02", 130.0, 242.0), ("2018-04", 242.0, 352.0)]
+
+
+def test_repeat_interval_per_first_month(t):
+    got = rows(customers.customer_repeat_interval(t), "cohort", "customers", "repeat_customers", "intervals",
+               "median_days", "mean_days")
+    # u1 orders on 01-01 and 02-10 (40 days apart); u2, u3 and u4 order once; u5 never.
+    assert got == [("2018-01", 1, 1, 1, 40.0, 40.0), ("2018-02", 1, 0, 0, None, None),
+                   ("2018-04", 2, 0, 0, None, None)]

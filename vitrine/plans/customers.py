@@ -146,3 +146,65 @@ def customer_cohort_retention(t: Tables) -> DataFrame:
         )
         .orderBy("cohort", "months_since")
     )
+
+
+def customer_repeat_interval(t: Tables) -> DataFrame:
+    """Calendar days between a person's consecutive orders, per first-purchase month.
+
+    Each interval is the number of days from one order's purchase date to the
+    next order's, so a second order on the same day counts as 0.  Orders are
+    first reduced to (person, day) counts with a map-side combine; a day with
+    ``n`` orders contributes ``n - 1`` zero intervals, and each later active day
+    one interval back to the previous active day.  The per-person window
+    therefore holds at most one row per calendar day, however many orders one
+    person places, and the weighted median counts each (days, weight) pair once
+    instead of one row per order.  Persons and intervals are summed in the same
+    aggregation per month, so the window output is read once.  Orders without a
+    purchase time or customer row are left out.
+    """
+    days = (
+        _person_orders(t)
+        .where(F.col("order_purchase_timestamp").isNotNull())
+        .groupBy("customer_unique_id", purchase_date().alias("_day"))
+        .agg(F.count(F.lit(1)).alias("_orders"))
+    )
+    by_day = Window.partitionBy("customer_unique_id").orderBy("_day")
+    whole = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gaps = days.select(
+        "_orders",
+        F.min("_day").over(whole).alias("_first"),
+        F.sum("_orders").over(whole).alias("_total"),
+        F.datediff("_day", F.lag("_day").over(by_day)).alias("_gap"),
+    )
+    # Two weighted values per person-day: the gap to the previous active day
+    # (NULL on the first day) and the day's n - 1 same-day repeats.
+    pairs = gaps.select(
+        "_first",
+        "_total",
+        F.col("_gap").isNull().alias("_first_day"),
+        F.inline(
+            F.array(
+                F.struct(F.col("_gap").alias("days"), F.lit(1).cast("long").alias("weight")),
+                F.struct(
+                    F.when(F.col("_orders") > 1, F.lit(0)).alias("days"), (F.col("_orders") - 1).alias("weight")
+                ),
+            )
+        ),
+    )
+    counted = F.col("days").isNotNull()
+    first_row = F.col("_first_day") & F.col("days").isNull() & (F.col("weight") == 1)
+    agg = pairs.groupBy(F.date_format("_first", "yyyy-MM").alias("cohort")).agg(
+        F.count_if(first_row).alias("customers"),
+        F.count_if(first_row & (F.col("_total") > 1)).alias("repeat_customers"),
+        F.sum(F.when(counted, F.col("weight")).otherwise(F.lit(0))).alias("intervals"),
+        F.percentile(F.col("days"), 0.5, F.col("weight")).alias("median_days"),
+        F.sum(F.col("days") * F.col("weight")).alias("_day_sum"),
+    )
+    return agg.select(
+        "cohort",
+        "customers",
+        "repeat_customers",
+        "intervals",
+        "median_days",
+        half_up_ratio(F.col("_day_sum"), F.col("intervals"), 2).alias("mean_days"),
+    ).orderBy("cohort")
