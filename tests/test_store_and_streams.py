@@ -117,7 +117,35 @@ def test_a_replayed_fold_changes_nothing(spark, scratch):
                                   "customer string, no_of_orders long, paid decimal(38,2), payment_rows long")
     fold(batch, 0)
     fold(batch, 0)
-    assert [(r.customer, r.no_of_orders) for r in store.read(streams.CUSTOMER_VALUE).collect()] == [("u1", 1)]
+    assert [(r.customer, r.no_of_orders) for r in streams.customer_value_table(store).collect()] == [("u1", 1)]
+
+
+def test_compaction_keeps_the_per_person_sums(spark, scratch):
+    schema = "customer string, no_of_orders long, paid decimal(38,2), payment_rows long"
+    batches = [
+        [("u1", 1, None, 0), ("u2", 0, Decimal("4.00"), 1)],
+        [("u1", 0, Decimal("2.50"), 1), (None, 1, None, 0)],
+        [("u2", 1, None, 0), ("u1", 0, Decimal("0.50"), 1)],
+        [("u3", 1, None, 0)],
+        [("u1", 1, None, 0), (None, 0, Decimal("1.00"), 1)],
+    ]
+    results = {}
+    for every in (1, 3, 100):
+        store = TableStore(spark, f"{scratch}/every{every}")
+        fold = streams._fold_customer_value(store, compact_every=every)
+        for batch_id, rows in enumerate(batches):
+            fold(spark.createDataFrame(rows, schema), batch_id)
+            fold(spark.createDataFrame(rows, schema), batch_id)
+        results[every] = sorted(
+            (r.customer or "", r.no_of_orders, r.paid, r.payment_rows)
+            for r in streams.customer_value_table(store).collect()
+        )
+    assert results[1] == results[3] == results[100] == [
+        ("", 1, Decimal("1.00"), 1),
+        ("u1", 2, Decimal("3.00"), 2),
+        ("u2", 1, Decimal("4.00"), 1),
+        ("u3", 1, None, 0),
+    ]
 
 
 def test_daily_sales_stream_restarts_without_double_counting(spark, scratch):

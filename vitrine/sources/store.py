@@ -87,15 +87,16 @@ class TableStore:
         markers = self._markers(name)
         return f"{self.root}/{name}/{markers[-1][1]}" if markers else None
 
-    def paths(self, name: str, before: str | None = None) -> list[str]:
-        """Data folders of all published versions (optionally only those below ``before``).
+    def paths(self, name: str, before: str | None = None, after: str | None = None) -> list[str]:
+        """Data folders of all published versions, optionally only those below
+        ``before`` and above ``after``.
 
         Used for tables that grow by appending one version per batch.
         """
         return [
             f"{self.root}/{name}/{folder}"
             for version, folder in self._markers(name)
-            if before is None or version < before
+            if (before is None or version < before) and (after is None or version > after)
         ]
 
     def write(self, name: str, df: DataFrame, version: str | None = None, fmt: str = "parquet",
@@ -120,9 +121,11 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.load(path)
 
-    def read_all(self, name: str, schema, fmt: str = "parquet", before: str | None = None) -> DataFrame:
-        """Union of the published versions (below ``before`` if given); empty with ``schema`` when none."""
-        paths = self.paths(name, before)
+    def read_all(self, name: str, schema, fmt: str = "parquet", before: str | None = None,
+                 after: str | None = None) -> DataFrame:
+        """Union of the published versions (below ``before``, above ``after`` if given);
+        empty with ``schema`` when none."""
+        paths = self.paths(name, before, after)
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.format(fmt).schema(schema).load(paths)
