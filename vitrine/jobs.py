@@ -134,6 +134,7 @@ late_delivery_review_impact = _job(delivery.late_delivery_review_impact)
 daily_review_score = _job(reviews.daily_review_score)
 daily_score_distribution = _job(reviews.daily_score_distribution)
 average_rating = _job(reviews.average_rating)
+review_answer_time = _job(reviews.review_answer_time)
 
 # Sellers
 seller_sales = _job(sellers.seller_sales)
@@ -146,6 +147,7 @@ state_freight_flow = _job(shipping.state_freight_flow)
 state_freight_flow_corrected = _job(shipping.state_freight_flow_corrected)
 top_shipping_routes = _job(shipping.top_shipping_routes)
 top_shipping_destinations = _job(shipping.top_shipping_destinations)
+state_freight_share = _job(shipping.state_freight_share)
 shipping_distance = _job(shipping.shipping_distance)
 shipping_distance_corrected = _job(shipping.shipping_distance_corrected)
 zip_weight_flow = _job(shipping.zip_weight_flow)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.numeric import money
+from vitrine.functions.numeric import half_up_ratio, money
 from vitrine.operators.routes import pair_copies, pair_sum, seller_groups
 from vitrine.plans.geography import centroids_for_join, locate, locations_of
 from vitrine.sources.tables import Tables
@@ -119,6 +119,39 @@ def state_freight_flow_corrected(t: Tables) -> DataFrame:
     return with_state_centres(flow, t)
 
 
+def state_freight_share(t: Tables) -> DataFrame:
+    """Per customer state: items, their value and freight, and freight's share of what was paid for both.
+
+    Shows where shipping weighs most on a purchase.  ``freight_share`` is
+    freight over item value plus freight (4 places), ``mean_freight_per_item``
+    freight over items (2 places), both rounded half up.  The state is the one
+    stored on the customer row, NULL for items of unknown orders or customers;
+    repeated item rows each count.
+    """
+    per_order = t.items.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_price"), F.sum("freight_value").alias("_freight")
+    )
+    per_state = (
+        per_order.join(order_customer_state(t), "order_id", "left")
+        .groupBy("customer_state")
+        .agg(
+            F.sum("_items").alias("items"),
+            money(F.sum("_price")).alias("item_value"),
+            money(F.sum("_freight")).alias("freight_value"),
+        )
+    )
+    return per_state.select(
+        "customer_state",
+        "items",
+        "item_value",
+        "freight_value",
+        half_up_ratio(F.col("freight_value"), F.col("item_value") + F.col("freight_value"), 4, scale=2).alias(
+            "freight_share"
+        ),
+        half_up_ratio(F.col("freight_value"), F.col("items"), 2, scale=2).alias("mean_freight_per_item"),
+    ).orderBy(F.col("customer_state").asc_nulls_first())
+
+
 def top_shipping_routes(t: Tables, k: int = 10) -> DataFrame:
     """The ``k`` state routes carrying the most freight, ties broken by the state codes."""
     return state_freight_flow_corrected(t).orderBy(
