@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 
 from vitrine.plans.reviews import review_answer_time
-from vitrine.plans.shipping import state_freight_share
+from vitrine.plans.shipping import category_freight_share, state_freight_share
 from vitrine.sources.schemas import RAW_TABLES
 from vitrine.sources.tables import tables_from_frames
 
@@ -93,3 +93,32 @@ def test_state_freight_share_matches_brute_force(spark):
         for state, (n, price, freight) in sorted(sums.items(), key=lambda kv: (kv[0] is not None, kv[0] or ""))
     ]
     assert got == expected
+
+
+def test_category_freight_share_matches_brute_force(spark):
+    rng = random.Random(9)
+    products = [dict(product_id=f"p{i}", product_category_name=["cat_a", "cat_b", "cat_c", None][i % 4])
+                for i in range(10)]
+    # cat_c has no English name, so its items fall under NULL with those of unnamed products.
+    names = [dict(product_category_name="cat_a", product_category_name_english="alpha"),
+             dict(product_category_name="cat_b", product_category_name_english="beta")]
+    items = [dict(order_id=f"o{i}", order_item_id=1, product_id="p0" if i % 3 == 0 else f"p{rng.randrange(10)}",
+                  seller_id="s", price=Decimal(rng.randrange(100, 20000)) / 100,
+                  freight_value=Decimal(rng.randrange(0, 3000)) / 100) for i in range(150)]
+    items += [dict(items[0]), dict(items[5], product_id="p-unknown")]
+    t = _tables(spark, products=products, category_names=names, order_items=items)
+    got = [tuple(r) for r in category_freight_share(t).collect()]
+
+    english = {n["product_category_name"]: n["product_category_name_english"] for n in names}
+    category_of = {p["product_id"]: english.get(p["product_category_name"]) for p in products}
+    sums = defaultdict(lambda: [0, Decimal(0), Decimal(0)])
+    for it in items:
+        entry = sums[category_of.get(it["product_id"])]
+        entry[0] += 1
+        entry[1] += it["price"]
+        entry[2] += it["freight_value"]
+    rows = [(cat, n, price, freight, _half_up(freight, price + freight, 4), _half_up(freight, n, 2))
+            for cat, (n, price, freight) in sums.items()]
+    rows.sort(key=lambda r: (r[0] is not None, r[0] or ""))
+    rows.sort(key=lambda r: -r[4])
+    assert got == rows

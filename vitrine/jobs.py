@@ -148,6 +148,7 @@ state_freight_flow_corrected = _job(shipping.state_freight_flow_corrected)
 top_shipping_routes = _job(shipping.top_shipping_routes)
 top_shipping_destinations = _job(shipping.top_shipping_destinations)
 state_freight_share = _job(shipping.state_freight_share)
+category_freight_share = _job(shipping.category_freight_share)
 shipping_distance = _job(shipping.shipping_distance)
 shipping_distance_corrected = _job(shipping.shipping_distance_corrected)
 zip_weight_flow = _job(shipping.zip_weight_flow)

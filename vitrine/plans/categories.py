@@ -11,22 +11,28 @@ from vitrine.functions.numeric import half_up_ratio, half_up_ratio_decimal, mone
 from vitrine.sources.tables import Tables
 
 
-def item_categories(t: Tables) -> DataFrame:
-    """Order items with their English category, NULL when the product or its name is unknown.
+def product_categories(t: Tables) -> DataFrame:
+    """``product_id -> category``, the English name, NULL when the product's name is unknown.
 
     Category names are a fixed lookup and are broadcast after a size check.
-    Products are joined without a hint: the planner broadcasts them when
-    small and adaptive execution splits the hot products otherwise.
     """
     names = broadcast_if_small(
         t.category_names.select("product_category_name", F.col("product_category_name_english").alias("category"))
     )
-    products = t.products.select("product_id", "product_category_name").join(names, "product_category_name", "left")
-    return t.items.select("order_id", "product_id", "price").join(
-        products.select("product_id", "category"), "product_id", "left"
+    return t.products.select("product_id", "product_category_name").join(names, "product_category_name", "left").select(
+        "product_id", "category"
     )
 
 
+def item_categories(t: Tables) -> DataFrame:
+    """Order items with their English category, NULL when the product or its name is unknown.
+
+    Products are joined without a hint: the planner broadcasts them when
+    small and adaptive execution splits the hot products otherwise.
+    """
+    return t.items.select("order_id", "product_id", "price").join(product_categories(t), "product_id", "left")
+
+
 def category_revenue(t: Tables, period: Column) -> DataFrame:
     """Item revenue per period and category over every order, itemless orders included.
 

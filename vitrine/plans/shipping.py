@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import half_up_ratio, money
 from vitrine.operators.routes import pair_copies, pair_sum, seller_groups
+from vitrine.plans.categories import product_categories
 from vitrine.plans.geography import centroids_for_join, locate, locations_of
 from vitrine.sources.tables import Tables
 
@@ -119,6 +120,31 @@ def state_freight_flow_corrected(t: Tables) -> DataFrame:
     return with_state_centres(flow, t)
 
 
+def _freight_share(items: DataFrame, key: str, out: str) -> DataFrame:
+    """Items, item value, freight and the two freight ratios per ``key`` of pre-reduced item sums."""
+    totals = items.groupBy(F.col(key).alias(out)).agg(
+        F.sum("_items").alias("items"),
+        money(F.sum("_price")).alias("item_value"),
+        money(F.sum("_freight")).alias("freight_value"),
+    )
+    return totals.select(
+        out,
+        "items",
+        "item_value",
+        "freight_value",
+        half_up_ratio(F.col("freight_value"), F.col("item_value") + F.col("freight_value"), 4, scale=2).alias(
+            "freight_share"
+        ),
+        half_up_ratio(F.col("freight_value"), F.col("items"), 2, scale=2).alias("mean_freight_per_item"),
+    )
+
+
+def _item_sums(t: Tables, key: str) -> DataFrame:
+    return t.items.groupBy(key).agg(
+        F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_price"), F.sum("freight_value").alias("_freight")
+    )
+
+
 def state_freight_share(t: Tables) -> DataFrame:
     """Per customer state: items, their value and freight, and freight's share of what was paid for both.
 
@@ -126,30 +152,25 @@ def state_freight_share(t: Tables) -> DataFrame:
     freight over item value plus freight (4 places), ``mean_freight_per_item``
     freight over items (2 places), both rounded half up.  The state is the one
     stored on the customer row, NULL for items of unknown orders or customers;
-    repeated item rows each count.
+    repeated item rows each count.  Items are summed per order before the join.
     """
-    per_order = t.items.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_items"), F.sum("price").alias("_price"), F.sum("freight_value").alias("_freight")
+    per_order = _item_sums(t, "order_id").join(order_customer_state(t), "order_id", "left")
+    return _freight_share(per_order, "customer_state", "customer_state").orderBy(
+        F.col("customer_state").asc_nulls_first()
     )
-    per_state = (
-        per_order.join(order_customer_state(t), "order_id", "left")
-        .groupBy("customer_state")
-        .agg(
-            F.sum("_items").alias("items"),
-            money(F.sum("_price")).alias("item_value"),
-            money(F.sum("_freight")).alias("freight_value"),
-        )
+
+
+def category_freight_share(t: Tables) -> DataFrame:
+    """Per product category, the same figures as :func:`state_freight_share`, highest share first.
+
+    Finds categories whose shipping cost is large next to their price.  The
+    category is the English name, NULL when the product or its name is
+    unknown.  Items are summed per product before the product lookup.
+    """
+    per_product = _item_sums(t, "product_id").join(product_categories(t), "product_id", "left")
+    return _freight_share(per_product, "category", "product_category").orderBy(
+        F.col("freight_share").desc_nulls_last(), F.col("product_category").asc_nulls_first()
     )
-    return per_state.select(
-        "customer_state",
-        "items",
-        "item_value",
-        "freight_value",
-        half_up_ratio(F.col("freight_value"), F.col("item_value") + F.col("freight_value"), 4, scale=2).alias(
-            "freight_share"
-        ),
-        half_up_ratio(F.col("freight_value"), F.col("items"), 2, scale=2).alias("mean_freight_per_item"),
-    ).orderBy(F.col("customer_state").asc_nulls_first())
 
 
 def top_shipping_routes(t: Tables, k: int = 10) -> DataFrame:
