@@ -5,19 +5,20 @@ counts less for every character skipped, so an insult with inserted characters s
 resembles the plain one.  The machine sees strings only through their kernel values with a few
 hundred landmark words (the Nystroem method).
 
-Training reads sentences of a bounded number of labelled documents.  Not every sentence of a toxic
-document is toxic, so after a first fit only the sentences that look worst stand for it.
+Training reads the sentences of a bounded number of labelled documents in short phrases.  Most
+phrases of a toxic document are harmless, so those that look worst stand for it, against
+ordinary phrases of other documents and those that the last fit mistook most.
 
-A document is scored by its worst sentence.  With landmarks fixed, a sentence's decision value
-is a sum over its subsequences of a weight that depends on their letters alone, so whole texts
-are scored in numpy by looking these weights up in a broadcast table.
+A document is scored by its worst phrase.  With landmarks fixed, a phrase's decision value is a sum
+over its subsequences of a weight that depends on their letters alone, so whole texts are
+scored in numpy by looking these weights up in a broadcast table.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache
 
 import numpy as np
@@ -30,9 +31,11 @@ from vitrine.llm.texts import from_texts
 ORDER = 4
 SPAN = 6
 DECAY = 0.5
+PHRASE = 16
 LANDMARKS = 400
 TRAINING_DOCUMENTS = 1_000
 """Labelled documents of each class that training reads, chosen by a hash of their id."""
+ORDINARY_PHRASES = 10_000
 ROUNDS = 4
 PENALTY = 1.0
 
@@ -43,7 +46,7 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` of subsequences, ``bias``, and the line from the worst sentence's value to log odds."""
+    """``weights`` of subsequences, ``bias``, and the line from the worst phrase's value to log odds."""
 
     weights: np.ndarray
     bias: float
@@ -62,14 +65,25 @@ def _letter_codes() -> np.ndarray:
     return codes
 
 
-def _sentences(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Letter codes of all texts, where each sentence starts, and its text's number."""
+def _phrases(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Letter codes of all texts, where each phrase starts, and its text's number.
+
+    A phrase is a sentence, or a part of one that ends with the word that reaches PHRASE
+    characters; in longer strings small weights would add up.
+    """
     points = np.frombuffer("".join([t + "\n" * SPAN for t in texts]).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.array([len(t) + SPAN for t in texts])
     starts = np.cumsum(sizes) - sizes
     ends = points == 10
     ends[:-1] |= np.isin(points[:-1], [33, 46, 63]) & np.isin(points[1:], [10, 32])
     first = np.union1d(starts, np.flatnonzero(ends[:-1] & ~ends[1:]) + 1)
+    blanks = np.flatnonzero((points == 32) | (points == 10))
+    size = np.diff(np.r_[first, len(points)])
+    cuts = (size - 1) // PHRASE
+    within = np.arange(cuts.sum()) - np.repeat(np.cumsum(cuts) - cuts, cuts) + 1
+    cut = np.searchsorted(blanks, np.repeat(first, cuts) + within * PHRASE)
+    cut = blanks[cut[cut < len(blanks)]]
+    first = np.union1d(first, cut[points[cut] == 32])
     codes = _letter_codes()[np.where(points < 0x10000, points, 0)]
     return codes, first, np.searchsorted(starts, first, side="right") - 1
 
@@ -122,44 +136,56 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
         return ToxicityModel(np.zeros(1 << 20, np.float32), 0.0, 0.0, 6.0 if toxic.any() else -6.0)
     complete = _complete()
     landmarks = _landmarks(texts, toxic)
-    codes, first, owner = _sentences(landmarks)
+    codes, first, owner = _phrases(landmarks)
     table = np.zeros((1 << 20,), np.int32)
-    parts = [(s, np.searchsorted(first, np.arange(len(s)), side="right") - 1, d) for s, d in _subsequences(codes)]
+    parts = [(s, owner[np.searchsorted(first, np.arange(len(s)), side="right") - 1], d) for s, d in _subsequences(codes)]
     used = np.unique(np.concatenate([s[complete[s]] for s, _, _ in parts]))
     table[used] = np.arange(1, len(used) + 1)
     profile = np.zeros((len(used) + 1, len(landmarks)), np.float32)
-    for s, sentence, discount in parts:
-        np.add.at(profile, (table[s], owner[sentence]), discount)
+    for s, landmark, discount in parts:
+        np.add.at(profile, (table[s], landmark), discount)
     profile[0] = 0
     profile /= np.maximum(np.sqrt((profile**2).sum(axis=0)), 1e-9)
 
-    codes, first, owner = _sentences(texts)
-    kernel = np.zeros((len(first), len(landmarks)), np.float32)
-    for s, discount in _subsequences(codes):
-        at = np.flatnonzero(table[s])
-        for some in np.array_split(at, len(at) // 50_000 + 1):
-            sentence = np.searchsorted(first, some, side="right") - 1
-            begin = np.flatnonzero(np.diff(sentence, prepend=-1))
-            if len(begin):
-                kernel[sentence[begin]] += discount * np.add.reduceat(profile[table[s[some]]], begin, axis=0)
     values, vectors = np.linalg.eigh(profile.T @ profile)
     root = vectors / np.sqrt(np.maximum(values, 1e-3))
-    x = (kernel @ root).astype(np.float64)
 
-    y = np.where(toxic[owner] > 0, 1.0, -1.0)
-    stands = np.ones(len(y), bool)
+    codes, first, owner = _phrases(texts)
+    phrase = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.r_[first, len(codes)]))
     begin = np.flatnonzero(np.diff(owner, prepend=-1))
-    for _ in range(ROUNDS):
-        w = _fit(x[stands], y[stands])
-        value = x @ w[:-1] + w[-1]
-        worst = np.maximum.reduceat(value, begin)
-        stands = (y < 0) | (value >= np.minimum(worst[owner], 0.5))
-    slope, intercept = _log_odds(worst, toxic[owner[begin]])
+    bad = toxic[owner] > 0
     weights = np.zeros(1 << 20, np.float32)
-    weights[used] = profile[1:] @ (root @ w[:-1])
+    weights[used] = profile[1:, : len(landmarks) // 2].sum(axis=1)
+    w = np.zeros(len(landmarks) + 1)
+    ordinary = np.random.default_rng(0).random(len(first)) < ORDINARY_PHRASES / len(first)
+    against = ordinary & ~bad
+    for turn in range(ROUNDS):
+        value = _values(codes, first, weights) + w[-1]
+        worst = np.maximum.reduceat(value, begin)[owner]
+        stands = bad & (value >= (worst if turn == 0 else np.minimum(worst, 0.5)))
+        against |= ~bad & (value >= worst) & (turn > 0)
+        chosen = np.flatnonzero(stands | against)
+        row = np.zeros(len(first), np.int32)
+        row[chosen] = np.arange(1, len(chosen) + 1)
+        kernel = np.zeros((len(chosen) + 1, len(landmarks)), np.float32)
+        for s, discount in _subsequences(codes):
+            at = np.flatnonzero((table[s] > 0) & (row[phrase[: len(s)]] > 0))
+            np.add.at(kernel, row[phrase[at]], discount * profile[table[s[at]]])
+        w = _fit((kernel[1:] @ root).astype(np.float64), np.where(bad[chosen], 1.0, -1.0))
+        weights[used] = profile[1:] @ (root @ w[:-1])
+    worst = np.maximum.reduceat(_values(codes, first, weights) + w[-1], begin)
+    slope, intercept = _log_odds(worst, toxic[owner[begin]])
     return ToxicityModel(weights, float(w[-1]), slope, intercept)
 
 
+def _values(codes: np.ndarray, first: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Each phrase's sum of the weights of its subsequences."""
+    value = np.zeros(len(codes), np.float32)
+    for s, discount in _subsequences(codes):
+        value[: len(s)] += weights[s] * np.float32(discount)
+    return np.add.reduceat(value, first, dtype=np.float64)
+
+
 def _log_odds(value: np.ndarray, label: np.ndarray) -> tuple[float, float]:
     """Logistic regression of the label on one value, with a little shrinkage."""
     x = np.c_[value, np.ones(len(value))]
@@ -175,11 +201,17 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, documents: int = TR
     labels = labels.where("doc_id is not null and toxic in (0, 1)").select("doc_id", "toxic").distinct()
     part = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
     chosen = F.lit(False)
-    for toxic, n in labels.groupBy("toxic").count().collect():
+    counts = dict(labels.groupBy("toxic").count().collect())
+    for toxic, n in counts.items():
         chosen |= (F.col("toxic") == toxic) & (part < int(1_000_000 * min(1.0, documents / n)))
     sample = docs.select("doc_id", "text").join(F.broadcast(labels.where(chosen)), "doc_id").where("text is not null")
     rows = sample.orderBy("doc_id", "text").select("text", "toxic").toPandas()
-    return fit_toxicity(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64))
+    model = fit_toxicity(rows["text"].tolist(), rows["toxic"].to_numpy(np.int64))
+    # The sample has more toxic documents than the corpus, which the log odds must not reflect.
+    read = rows["toxic"].value_counts()
+    if len(read) < 2:
+        return model
+    return replace(model, intercept=model.intercept + float(np.log(counts[1] / counts[0] * read[0] / read[1])))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -188,12 +220,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def compute(piece: pa.RecordBatch) -> list:
         m = known.value
-        codes, first, owner = _sentences([t or "" for t in piece.column("text").to_pylist()])
-        value = np.zeros(len(codes), np.float32)
-        for s, discount in _subsequences(codes):
-            value[: len(s)] += m.weights[s] * np.float32(discount)
-        sentence = np.add.reduceat(value, first, dtype=np.float64) + m.bias
-        worst = np.maximum.reduceat(sentence, np.flatnonzero(np.diff(owner, prepend=-1)))
+        codes, first, owner = _phrases([t or "" for t in piece.column("text").to_pylist()])
+        worst = np.maximum.reduceat(_values(codes, first, m.weights) + m.bias, np.flatnonzero(np.diff(owner, prepend=-1)))
         return [1 / (1 + np.exp(-np.clip(m.slope * worst + m.intercept, -50, 50)))]
 
     return from_texts(docs, docs.columns, "score double", compute)
