@@ -45,8 +45,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, root: str)
 def as_token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Token ids per document, with a digest of the text that they decode to."""
     encoded = byte_bpe.encode_documents(docs)
-    digest = F.sha2(byte_bpe.decoded(F.col("token_ids")), 256)
-    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", digest.alias("decoded_sha256"))
+    return encoded.select("doc_id", "lang", "source", "n_tokens", "token_ids", "decoded_sha256")
 
 
 STAGES = [

@@ -13,6 +13,7 @@ import base64
 import os
 from bisect import bisect
 from functools import lru_cache
+from hashlib import sha256
 from heapq import heappop, heappush
 
 import numpy as np
@@ -28,7 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 NEVER = 1 << 62
 MERGED_WORDS = 2_000
 """Words merged together; more would leave the processor's cache."""
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 """Encoded words that a worker remembers, and as many from before."""
 
 
@@ -106,7 +107,10 @@ def merge_words(words: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
 
 
 class BytePairCodec:
-    """Encodes and decodes by a rank file in tiktoken's format, without special tokens."""
+    """Encodes and decodes by a rank file in tiktoken's format, without special tokens.
+
+    A word that is a token as a whole is not merged at all.
+    """
 
     def __init__(self, path: str, split: str = SPLIT):
         with open(path, "rb") as lines:
@@ -124,10 +128,12 @@ class BytePairCodec:
             self._known, self._earlier = {}, self._known
         known, earlier, new = self._known, self._earlier, []
         for word in set().union(*cut) - known.keys():
-            if (ids := earlier.get(word)) is None:
-                new.append(word)
-            else:
+            if (ids := earlier.get(word)) is not None:
                 known[word] = ids
+            elif (token := self.ranks.get(word.encode())) is not None:
+                known[word] = token.to_bytes(4, "little")
+            else:
+                new.append(word)
         for k in range(0, len(new), MERGED_WORDS):
             some = new[k : k + MERGED_WORDS]
             for word, ids in zip(some, merge_words([w.encode() for w in some], self.ranks)):
@@ -149,18 +155,20 @@ def _vocabulary(path: str | None) -> str:
 
 
 def encode_documents(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """The documents with ``token_ids`` (binary, little-endian unsigned 32-bit) and ``n_tokens``.
+    """The documents with ``token_ids``, ``n_tokens`` and ``decoded_sha256``.
 
-    ``vocabulary`` is a rank file that every executor can open.  A null text is encoded like an
-    empty one, as no ids.
+    Ids are little-endian unsigned 32-bit integers in a binary column.  The digest is that of the
+    bytes which they decode to, so that a reader can verify every text.  ``vocabulary`` is a
+    rank file that every executor can open.  A null text is encoded like an empty one, as no ids.
     """
     path = _vocabulary(vocabulary)
 
     def compute(piece: pa.RecordBatch) -> list:
-        ids = codec(path).encode([t or "" for t in piece.column("text").to_pylist()])
-        return [ids, [len(x) // 4 for x in ids]]
+        known = codec(path)
+        ids = known.encode([t or "" for t in piece.column("text").to_pylist()])
+        return [ids, [len(x) // 4 for x in ids], [sha256(known.decode(x)).hexdigest() for x in ids]]
 
-    return from_texts(docs, docs.columns, "token_ids binary, n_tokens long", compute)
+    return from_texts(docs, docs.columns, "token_ids binary, n_tokens long, decoded_sha256 string", compute)
 
 
 def decoded(ids: Column, vocabulary: str | None = None) -> Column:

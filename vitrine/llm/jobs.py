@@ -82,12 +82,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Digests of every document's token ids and of the bytes that they decode to."""
-    return token_digests(_table(spark, root, "documents").select("doc_id", "text"))
-
-
-def token_digests(docs: DataFrame) -> DataFrame:
-    encoded = byte_bpe.encode_documents(docs).drop("text")
-    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2(byte_bpe.decoded(F.col("token_ids")), 256).alias("decoded_sha256"))
+    encoded = byte_bpe.encode_documents(_table(spark, root, "documents").select("doc_id", "text"))
+    return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
 def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:

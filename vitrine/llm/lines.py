@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm.texts import from_texts, pieces, stored
+from vitrine.llm.texts import from_texts, pieces, stored, unused
 
 MIN_LENGTH = 20
 MIN_DOCUMENTS = 3
@@ -200,18 +200,19 @@ def remove_shared_lines(index: LineIndex, docs: DataFrame) -> DataFrame:
     null text stays null and counts as one empty line.  Other columns pass through.
     """
     docs = docs.drop("n_lines", "n_dropped")
+    owner, lost = unused(docs, "owner"), unused(docs, "lost")
     maybe = _probably_shared(references(docs), index.filters)
     dropped = (
         maybe.join(index.counts.where(F.col("n") >= MIN_DOCUMENTS), ["shard", "key"])
         .where("doc <> last")
-        .groupBy(F.col("doc").alias("_doc"))
-        .agg(F.collect_set("key").alias("_dropped"))
+        .groupBy(F.col("doc").alias(owner))
+        .agg(F.collect_set("key").alias(lost))
     )
-    joined = docs.join(dropped, _document() == F.col("_doc"), "left").drop("_doc")
+    joined = docs.join(dropped, _document() == F.col(owner), "left").drop(owner)
 
     def compute(piece: pa.RecordBatch) -> list:
         texts, n_lines, n_dropped = [], [], []
-        for text, keys in zip(piece.column("text").to_pylist(), piece.column("_dropped").to_pylist()):
+        for text, keys in zip(piece.column("text").to_pylist(), piece.column(lost).to_pylist()):
             lines = kept = (text or "").split("\n")
             if keys:
                 keys = set(keys)
@@ -222,5 +223,5 @@ def remove_shared_lines(index: LineIndex, docs: DataFrame) -> DataFrame:
             n_dropped.append(len(lines) - len(kept))
         return [texts, n_lines, n_dropped]
 
-    made = from_texts(joined, [c for c in docs.columns if c != "text"], "text string, n_lines long, n_dropped long", compute, needs=["_dropped"])
+    made = from_texts(joined, [c for c in docs.columns if c != "text"], "text string, n_lines long, n_dropped long", compute, needs=[lost])
     return made.select(*docs.columns, "n_lines", "n_dropped")

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.sketches import PARTS, Sketch, counted, merged_sketch, sketch_of
-from vitrine.llm.texts import Words, from_texts, pieces
+from vitrine.llm.texts import Words, from_texts, pieces, unused
 
 WINDOW = 20
 ANCHOR = 8
@@ -120,15 +120,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     A null text stays null.
     """
     keep = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
+    owner, print_, gone_from = unused(docs, "owner"), unused(docs, "print"), unused(docs, "gone_from")
     removed = (
         repeated_stretches(docs)
-        .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-        .agg(F.collect_set(F.struct("start", "length")).alias("_removed"))
+        .groupBy(F.col("doc_id").alias(owner), F.col("text_hash").alias(print_))
+        .agg(F.collect_set(F.struct("start", "length")).alias(gone_from))
     )
-    joined = docs.select(*keep).join(removed, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_hash")), "left")
+    joined = docs.select(*keep).join(removed, F.col("doc_id").eqNullSafe(F.col(owner)) & (F.xxhash64("text") == F.col(print_)), "left")
 
     def compute(piece: pa.RecordBatch) -> list:
-        texts, spans = piece.column("text"), piece.column("_removed")
+        texts, spans = piece.column("text"), piece.column(gone_from)
         words = Words(texts)
         spans_text = spans.value_parent_indices().to_numpy()
         span = spans.flatten()
@@ -140,5 +141,5 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         n_removed = np.bincount(words.text[gone], minlength=len(texts))
         return [words.joined(~gone, texts), words.count, n_removed]
 
-    made = from_texts(joined, [c for c in keep if c != "text"], "text string, n_words long, n_removed long", compute, needs=["_removed"])
+    made = from_texts(joined, [c for c in keep if c != "text"], "text string, n_words long, n_removed long", compute, needs=[gone_from])
     return made.select(*keep, "n_words", "n_removed")

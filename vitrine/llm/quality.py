@@ -95,7 +95,7 @@ def judge_documents(docs: DataFrame, host: str = "source") -> DataFrame:
     an empty result.
     """
     measured = stored(from_texts(docs, ["doc_id", host], MEASURES, _measures))
-    failing = failing_hosts(measured, host).withColumn("_failing", F.lit(True))
+    failing = failing_hosts(measured, host).select(F.col("host").alias("_host"), F.lit(True).alias("_failing"))
     judged = measured.withColumn("base_failed", F.expr(RULES["base"]))
-    joined = judged.join(failing, F.col(host).eqNullSafe(F.col("host")), "left").drop("host")
+    joined = judged.join(failing, F.col(host).eqNullSafe(F.col("_host")), "left").drop("_host")
     return joined.withColumn("kept", ~F.col("base_failed") & F.col("_failing").isNull()).drop("_failing")

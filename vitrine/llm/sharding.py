@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vitrine.llm.texts import mixed
+from vitrine.llm.texts import mixed, unused
 
 ROUNDS = 6
 NUMBERING_BITS = 12
@@ -41,14 +41,15 @@ def numbered(df: DataFrame, columns: list[str], name: str) -> DataFrame:
     Rows are counted per range of hash values, and numbered within each range.  Rows equal in
     all these columns get consecutive numbers in any order.
     """
-    hashed = df.withColumn("_hash", F.xxhash64(*columns)).withColumn("_range", F.shiftright("_hash", 64 - NUMBERING_BITS))
-    counts = hashed.groupBy("_range").agg(F.count("*").alias("_n"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    place = F.row_number().over(Window.partitionBy("_range").orderBy("_hash", *columns))
+    hash_, range_, place, before = (unused(df, c) for c in ("hash", "range", "place", "before"))
+    hashed = df.withColumn(hash_, F.xxhash64(*columns)).withColumn(range_, F.shiftright(hash_, 64 - NUMBERING_BITS))
+    counts = hashed.groupBy(range_).agg(F.count("*").alias("n"))
+    earlier = Window.orderBy(range_).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(range_, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias(before))
+    within = F.row_number().over(Window.partitionBy(range_).orderBy(hash_, *columns))
     # At most 2^NUMBERING_BITS ranges exist, so their offsets can be broadcast.
-    joined = hashed.withColumn("_place", place).join(F.broadcast(offsets), "_range")
-    return joined.withColumn(name, F.col("_before") + F.col("_place") - 1).drop("_hash", "_range", "_place", "_before")
+    joined = hashed.withColumn(place, within).join(F.broadcast(offsets), range_)
+    return joined.withColumn(name, F.col(before) + F.col(place) - 1).drop(hash_, range_, place, before)
 
 
 def assign_shards(df: DataFrame, columns: list[str], shards: int, seed: int = 0) -> DataFrame:
@@ -58,16 +59,17 @@ def assign_shards(df: DataFrame, columns: list[str], shards: int, seed: int = 0)
     them are interchangeable and take different slots.  Columns named like the new ones are
     replaced.  An empty table stays empty.
     """
-    df = df.drop("shard", "slot", "_number")
+    df = df.drop("shard", "slot")
+    number = unused(df, "number")
     n = df.count()
 
     @F.pandas_udf("long")
-    def shuffled(number: pd.Series) -> pd.Series:
-        return pd.Series(permuted(number.to_numpy(), n, seed))
+    def shuffled(numbers: pd.Series) -> pd.Series:
+        return pd.Series(permuted(numbers.to_numpy(), n, seed))
 
-    placed = numbered(df, columns, "_number").withColumn("_number", shuffled("_number"))
+    placed = numbered(df, columns, number).withColumn(number, shuffled(number))
     return (
-        placed.withColumn("shard", F.pmod("_number", F.lit(shards)).cast("int"))
-        .withColumn("slot", F.expr(f"_number div {shards}"))
-        .drop("_number")
+        placed.withColumn("shard", F.pmod(number, F.lit(shards)).cast("int"))
+        .withColumn("slot", F.expr(f"{number} div {shards}"))
+        .drop(number)
     )
