@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from vitrine.functions.numeric import half_up_ratio, half_up_ratio_decimal
 from vitrine.operators.heavy_hitters import frequent_values
 from vitrine.operators.range_lookup import range_lookup
-from vitrine.operators.routes import pair_copies, pair_sum, seller_groups
+from vitrine.operators.routes import paired_groups, repeated
 
 
 def _half_up(a: int, b: int, places: int) -> float:
@@ -23,7 +23,7 @@ def _half_up(a: int, b: int, places: int) -> float:
     return float(q)
 
 
-@settings(max_examples=1, deadline=None)
+@settings(max_examples=30, deadline=None)
 @given(st.lists(st.tuples(st.integers(-10**9, 10**9), st.integers(-10**6, 10**6)), min_size=1, max_size=60))
 def test_half_up_ratio_matches_decimal_rounding(spark, pairs):
     pairs += [(1, 8), (3, 8), (-1, 8), (5, 2), (1, 0), (0, 7), (2, 3), (1, 20000)]
@@ -57,35 +57,20 @@ def test_range_lookup_equals_brute_force(spark):
     assert got == want
 
 
-def _literal_pairs(customer_rows, seller_rows):
-    """Sum of customer measures over all within-order pairs, the naive way."""
-    total = Counter()
-    seen = set()
-    for (o1, ck, m), (o2, sk) in itertools.product(customer_rows, seller_rows):
-        if o1 == o2:
-            seen.add((ck, sk))
-            if m is not None:
-                total[(ck, sk)] += m
-    return {k: total.get(k) for k in seen}
-
-
-def test_pair_sum_equals_literal_self_join(spark):
+def test_paired_sums_equal_a_literal_self_join(spark):
     rng = random.Random(5)
-    orders = [f"o{i}" for i in range(40)]
-    customer_rows = [(rng.choice(orders), rng.choice(["a", "b", None]), rng.choice([1, 2, 5, None])) for _ in range(150)]
-    seller_rows = [(rng.choice(orders), rng.choice(["x", "y", None])) for _ in range(150)]
-    c = spark.createDataFrame(customer_rows, "order_id string, ck string, m long")
-    s = spark.createDataFrame(seller_rows, "order_id string, sk string")
-    groups = c.groupBy("order_id", "ck").agg(F.sum("m").alias("m"))
-    got = {(r.ck, r.sk): r.total for r in pair_sum(groups, seller_groups(s, ["sk"]), ["ck"], ["sk"], "m", "total").collect()}
-    assert got == _literal_pairs(customer_rows, seller_rows)
-
-
-def test_pair_copies_count_every_pair(spark):
-    c = spark.createDataFrame([("o1", "a", 2), ("o2", "b", 1)], "order_id string, ck string, rows long")
-    s = spark.createDataFrame([("o1", "x"), ("o1", "x"), ("o1", "y"), ("o3", "x")], "order_id string, sk string")
-    got = Counter(tuple(r) for r in pair_copies(c, seller_groups(s, ["sk"]), "rows").select("ck", "sk").collect())
-    assert got == Counter({("a", "x"): 4, ("a", "y"): 2})
+    orders = [f"o{i}" for i in range(40)] + [None]
+    rows = [(rng.choice(orders), rng.choice(["x", "y", None]), rng.choice([1, 2, 5, None])) for _ in range(150)]
+    want, copies = Counter(), Counter()
+    for (o1, _, m), (o2, seller, _) in itertools.product(rows, rows):
+        if o1 == o2 and o1 is not None:
+            want[(o1, seller)] += m or 0
+            copies[(o1, seller)] += 1
+    items = spark.createDataFrame(rows, "order_id string, seller string, m long")
+    groups = paired_groups(items, "seller", {"total": F.sum("m"), "items": F.count(F.lit(1))})
+    got = {(r.order_id, r.seller): (r.total or 0) * r._n for r in groups.collect()}
+    assert got == dict(want)
+    assert Counter(tuple(r) for r in repeated(groups, ["items", "_n"]).select("order_id", "seller").collect()) == copies
 
 
 def test_frequent_values_guarantee_on_skewed_rows(spark):
@@ -96,11 +81,13 @@ def test_frequent_values_guarantee_on_skewed_rows(spark):
     rng.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "v string").repartition(6)
     k = 50
-    estimates, total = frequent_values(df, "v", k)
-    n = total.first().n
-    assert n == len(values)
+    found = frequent_values(df, "v", k)
+    assert found._jdf.queryExecution().executedPlan().toString().count("MapInPandas") == 1
+    rows = found.collect()
+    n = len(values)
+    assert {r.n for r in rows} == {n} and len(rows) <= k
     exact = Counter(values)
-    got = {r.value: r.estimate for r in estimates.collect()}
+    got = {r.value: r.estimate for r in rows}
     for value, count in exact.items():
         est = got.get(value, 0)
         assert count - n / (k + 1) <= est <= count, (value, count, est)

@@ -26,6 +26,20 @@ def test_no_cartesian_nested_loop_or_python(spark, name):
         assert bad not in plan, f"{name} plans {bad}"
 
 
+@pytest.mark.parametrize("name", ["median_delivery_time", "approx_delivery_quantiles", "delivery_time_boxplot",
+                                  "median_basket_size", "approx_median_basket_size", "basket_log_scatter"])
+def test_aggregates_sort_nothing_across_the_cluster(spark, name):
+    assert "rangepartitioning" not in plan_text(getattr(jobs, name)(spark, ROOT))
+
+
+@pytest.mark.parametrize("name", ["state_freight_flow", "zip_freight_flow", "zip_shipment_flow", "shipping_distance",
+                                  "zip_shipment_flow_corrected"])
+def test_shipping_reports_scan_orders_and_items_once(spark, name):
+    plan = plan_text(getattr(jobs, name)(spark, ROOT))
+    for table in ("order_headers", "order_items"):
+        assert plan.count(f"{table}.parquet") == 1, f"{name} scans {table} more than once"
+
+
 def test_null_filter_reaches_the_scan(spark):
     plan = plan_text(jobs.delivery_time(spark, ROOT))
     assert "PushedFilters: [IsNotNull(order_purchase_timestamp), IsNotNull(order_delivered_customer_date)]" in plan

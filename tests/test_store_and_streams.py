@@ -1,4 +1,4 @@
-"""Versioned tables and the replay safety of the streaming merges, on rows built here."""
+"""Versioned tables, and streams that restart after a crash or with a new checkpoint, on rows built here."""
 
 from __future__ import annotations
 
@@ -6,9 +6,14 @@ import os
 from datetime import datetime
 from decimal import Decimal
 
+import fixture
+import pytest
 from pyspark.sql import functions as F
 
-from vitrine.sources.store import TableStore
+from vitrine.plans import categories, customers, extracts, geography, reviews, sales, sellers
+from vitrine.sources.ingest import setup_typed_tables
+from vitrine.sources.store import TableStore, shared_root
+from vitrine.sources.tables import load_tables
 from vitrine.streaming import jobs as streams
 
 
@@ -30,17 +35,42 @@ def test_unpublished_folder_is_invisible(spark, scratch):
     assert store.read("t").count() == 2
 
 
-def test_upsert_replaces_keys_and_ignores_a_replayed_batch(spark, scratch):
+def test_upsert_replaces_keys(spark, scratch):
     store = TableStore(spark, scratch)
     first = spark.createDataFrame([("d1", 1), ("d2", 2), (None, 3)], "day string, v long")
-    streams.upsert(store, "x", first, ["day"], "000000000000")
+    streams.upsert(store, "x", first, ["day"])
     update = spark.createDataFrame([("d2", 20), (None, 30), ("d3", 4)], "day string, v long")
-    streams.upsert(store, "x", update, ["day"], "000000000001")
-    streams.upsert(store, "x", spark.createDataFrame([("d1", 999)], "day string, v long"), ["day"], "000000000001")
+    for _ in range(2):
+        streams.upsert(store, "x", update, ["day"])
     got = sorted((r.day or "", r.v) for r in store.read("x").collect())
     assert got == [("", 30), ("d1", 1), ("d2", 20), ("d3", 4)]
 
 
+def test_a_later_session_reads_reuses_and_replaces_stored_tables(spark, scratch):
+    raw = fixture.build(spark)
+    frames = {"order_headers": raw.orders, "customers": raw.customers, "order_items": raw.items,
+              "order_payments": raw.payments, "order_reviews": raw.reviews, "products": raw.products,
+              "sellers": raw.sellers, "geolocation": raw.geolocation, "zip_ranges": raw.zip_ranges,
+              "category_names": raw.category_names}
+    for name, df in frames.items():
+        df.write.parquet(f"{scratch}/raw/{name}.parquet")
+    setup_typed_tables(spark, f"{scratch}/raw", TableStore(spark, f"{scratch}/typed"))
+    first = load_tables(spark, f"{scratch}/typed")
+    assert first.locations is None
+    extracts.materialize_locations(first, TableStore(spark, f"{scratch}/typed"))
+
+    later = spark.newSession()
+    assert shared_root(later) == shared_root(spark) != spark.sparkContext.getCheckpointDir()
+    again = load_tables(later, f"{scratch}/typed")
+    assert again.locations is not None
+    assert geography.state_sales(again).collect() == geography.state_sales(raw).collect()
+
+    # New samples make the stored lookup outdated.
+    TableStore(later, f"{scratch}/typed").write("geolocation", again.geolocation.where("geolocation_zip_code_prefix = 1000"))
+    replaced = load_tables(spark, f"{scratch}/typed")
+    assert replaced.locations is None and geography.build_locations(replaced).count() == 1
+
+
 ORDER_COLUMNS = ("order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
                  "order_approved_at string, order_delivered_carrier_date timestamp_ntz, "
                  "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz")
@@ -80,7 +110,7 @@ def test_category_stream_counts_items_arriving_before_and_after_their_order(spar
     _item(spark, "o2", "p3", "1.00").write.mode("append").parquet(items_in)
     run()
     run()
-    got = sorted((r.category or "", float(r.revenue)) for r in store.read(streams.CATEGORY_REVENUE).collect())
+    got = sorted((r.category or "", float(r.revenue)) for r in streams.category_revenue(store).read().collect())
     assert got == [("", 1.0), ("alpha", 5.0), ("beta", 7.0)]
     board = streams.category_days_at_top_view(store).collect()
     assert [(r.product_category, r.no_of_days) for r in board] == [("beta", 1)]
@@ -110,18 +140,10 @@ def test_customer_stream_handles_payments_before_orders(spark, scratch):
     assert got == [("", 1, None), ("u1", 2, 12.5)]
 
 
-def test_a_replayed_fold_changes_nothing(spark, scratch):
-    store = TableStore(spark, scratch)
-    fold = streams._fold_customer_value(store)
-    batch = spark.createDataFrame([("u1", 1, Decimal("3.00"), 1)],
-                                  "customer string, no_of_orders long, paid decimal(38,2), payment_rows long")
-    fold(batch, 0)
-    fold(batch, 0)
-    assert [(r.customer, r.no_of_orders) for r in streams.customer_value_table(store).collect()] == [("u1", 1)]
+VALUES = "customer string, no_of_orders long, paid decimal(38,2), payment_rows long"
 
 
-def test_compaction_keeps_the_per_person_sums(spark, scratch):
-    schema = "customer string, no_of_orders long, paid decimal(38,2), payment_rows long"
+def test_compaction_and_repeated_batches_keep_the_sums(spark, scratch):
     batches = [
         [("u1", 1, None, 0), ("u2", 0, Decimal("4.00"), 1)],
         [("u1", 0, Decimal("2.50"), 1), (None, 1, None, 0)],
@@ -129,23 +151,58 @@ def test_compaction_keeps_the_per_person_sums(spark, scratch):
         [("u3", 1, None, 0)],
         [("u1", 1, None, 0), (None, 0, Decimal("1.00"), 1)],
     ]
-    results = {}
     for every in (1, 3, 100):
-        store = TableStore(spark, f"{scratch}/every{every}")
-        fold = streams._fold_customer_value(store, compact_every=every)
+        sums = streams.customer_value(TableStore(spark, f"{scratch}/every{every}"))
         for batch_id, rows in enumerate(batches):
-            fold(spark.createDataFrame(rows, schema), batch_id)
-            fold(spark.createDataFrame(rows, schema), batch_id)
-        results[every] = sorted(
-            (r.customer or "", r.no_of_orders, r.paid, r.payment_rows)
-            for r in streams.customer_value_table(store).collect()
-        )
-    assert results[1] == results[3] == results[100] == [
-        ("", 1, Decimal("1.00"), 1),
-        ("u1", 2, Decimal("3.00"), 2),
-        ("u2", 1, Decimal("4.00"), 1),
-        ("u3", 1, None, 0),
-    ]
+            for _ in range(2):
+                sums.add("run", spark.createDataFrame(rows, VALUES), batch_id, every)
+        got = sorted((r.customer or "", r.no_of_orders, r.paid, r.payment_rows) for r in sums.read().collect())
+        assert got == [("", 1, Decimal("1.00"), 1), ("u1", 2, Decimal("3.00"), 2), ("u2", 1, Decimal("4.00"), 1),
+                       ("u3", 1, None, 0)]
+
+
+def _forget_last_commit(checkpoint: str) -> None:
+    """What a crash leaves behind that strikes after results were published: the batch counts as unfinished."""
+    commits = os.path.join(checkpoint.removeprefix("file:"), "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def _all_streams(spark, folder):
+    """Every stream as (run with a checkpoint, read the result), over the hand-built marketplace's rows."""
+    t = fixture.build(spark)
+    landing = {}
+    for name, df in {"orders": t.orders, "items": t.items, "payments": t.payments, "reviews": t.reviews}.items():
+        landing[name] = f"{folder}/landing/{name}"
+        df.repartition(3).write.parquet(landing[name])
+    store = lambda name: TableStore(spark, f"{folder}/{name}")
+    rows = lambda df: [tuple(r) for r in df.collect()]
+    return {
+        "daily_sales": (lambda c: streams.daily_sales_stream(spark, landing["payments"], t.orders, store("a"), c, 1),
+                        lambda: rows(streams.daily_sales_view(t.orders, store("a"))), lambda: rows(sales.daily_sales(t))),
+        "daily_review_score": (lambda c: streams.daily_review_score_stream(spark, landing["reviews"], t.orders, store("b"), c, 1),
+                               lambda: rows(streams.daily_review_score_view(store("b"))), lambda: rows(reviews.daily_review_score(t))),
+        "seller_sales": (lambda c: streams.seller_sales_stream(spark, landing["items"], store("c"), c, 1),
+                         lambda: rows(streams.seller_sales_view(t.sellers, store("c"))), lambda: rows(sellers.seller_sales(t))),
+        "category_days": (lambda c: streams.category_days_at_top_stream(spark, landing["orders"], landing["items"], t.products, t.category_names, store("d"), c, 1),
+                          lambda: rows(streams.category_days_at_top_view(store("d"))), lambda: rows(categories.category_days_at_top(t))),
+        "customer_value": (lambda c: streams.customer_value_stream(spark, landing["orders"], landing["payments"], t.customers, store("e"), c, 1),
+                           lambda: rows(streams.customer_value_view(store("e"))), lambda: rows(customers.customer_order_value(t))),
+    }
+
+
+@pytest.mark.parametrize("name", ["daily_sales", "daily_review_score", "seller_sales", "category_days", "customer_value"])
+def test_first_restart_after_a_crash_or_with_a_new_checkpoint_is_right(spark, scratch, name):
+    run, result, report = _all_streams(spark, scratch)[name]
+    run(f"{scratch}/first")
+    assert result() == report()
+    _forget_last_commit(f"{scratch}/first")
+    run(f"{scratch}/first")
+    assert result() == report()
+    run(f"{scratch}/second")
+    assert result() == report()
 
 
 def test_daily_sales_stream_restarts_without_double_counting(spark, scratch):

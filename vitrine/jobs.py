@@ -69,8 +69,9 @@ setup_typed_tables = _ingest_job(ingest.setup_typed_tables, "typed")
 ingest_order_headers = _ingest_job(ingest.ingest_order_headers, "typed")
 ingest_order_reviews = _ingest_job(ingest.ingest_order_reviews, "typed")
 ingest_lookup_tables = _ingest_job(ingest.ingest_lookup_tables, "typed")
+load_published_csv = _ingest_job(ingest.load_published_csv, "typed")
 deduplicate_fact_rows = _ingest_job(ingest.deduplicate_fact_rows, "clean")
-materialize_locations = _stored_job(extracts.materialize_locations, "lookups")
+materialize_locations = _stored_job(extracts.materialize_locations, "typed")
 export_extract = _stored_job(extracts.export_extract, "extracts/daily")
 main_dashboard_extracts = _stored_job(extracts.main_dashboard_extracts, "extracts/main")
 other_report_extracts = _stored_job(extracts.other_report_extracts, "extracts/other")

@@ -50,16 +50,23 @@ def _summaries(col: str, k: int):
     return summarise
 
 
-def frequent_values(df: DataFrame, col: str, k: int) -> tuple[DataFrame, DataFrame]:
-    """Misra-Gries estimates of the frequent values of ``col`` and the row total.
+def frequent_values(df: DataFrame, col: str, k: int) -> DataFrame:
+    """Misra-Gries estimates of at most ``k`` frequent values of ``col``: ``value``, ``estimate``, ``n``.
 
-    Returns ``(estimates, total)``: estimates has columns ``value`` and
-    ``estimate`` for at most ``k`` values; total is a one-row frame ``n``.
+    ``n`` is the number of rows read, the same in every row.  Counters and the row
+    total travel through one aggregate, whose size is bounded by the counters of
+    all tasks, so the input is read once.
     """
     summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_summaries(col, k), _SUMMARY_SCHEMA)
-    total = summaries.where("is_total").agg(F.sum("count").alias("n"))
-    merged = summaries.where(~F.col("is_total")).groupBy("value").agg(F.sum("count").alias("c"))
-    top = merged.orderBy(F.col("c").desc()).limit(k + 1)
-    cut = top.agg(F.when(F.count(F.lit(1)) > k, F.min("c")).otherwise(F.lit(0)).alias("cut")).scalar()
-    estimates = merged.select("value", (F.col("c") - cut).alias("estimate")).where(F.col("estimate") > 0)
-    return estimates, total
+    merged = summaries.groupBy("value", "is_total").agg(F.sum("count").alias("c"))
+    counter = F.when(~F.col("is_total"), F.struct("c", "value"))
+    one = merged.agg(
+        F.sort_array(F.collect_list(counter), asc=False).alias("counters"),
+        F.max(F.when(F.col("is_total"), F.col("c"))).alias("n"),
+    )
+    cut = F.coalesce(F.get("counters", F.lit(k))["c"], F.lit(0))
+    return (
+        one.select(F.explode(F.slice("counters", 1, k)).alias("counter"), cut.alias("cut"), "n")
+        .select("counter.value", (F.col("counter.c") - F.col("cut")).alias("estimate"), "n")
+        .where("estimate > 0")
+    )

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.joins import broadcast_if_small
-
 
 def range_lookup(
     points: DataFrame,
@@ -39,6 +37,4 @@ def range_lookup(
         & (probe[key] >= bucketed[start])
         & (probe[key] <= bucketed[end])
     )
-    return probe.join(broadcast_if_small(bucketed), cond, "left").drop(bucketed["_bucket"]).drop(
-        probe["_bucket"]
-    )
+    return probe.join(bucketed, cond, "left").drop(bucketed["_bucket"]).drop(probe["_bucket"])

@@ -1,62 +1,41 @@
 """Pairing of customer-side and seller-side rows within an order, without the pairs.
 
 Several flow reports join an item-grain customer side to an item-grain seller
-side on ``order_id`` alone, so each item meets every item of its order.  The
-result is a sum over those pairs, which factorises: group each side by order
-and route key, then
+side on ``order_id`` alone, so each item meets every item of its order.  A sum
+over those pairs factorises:
 
-    sum over pairs of m(customer row) = sum over groups of M(customer group) · N(seller group)
+    sum over pairs of m(customer row) = sum over seller groups of M(order) · N(seller group)
 
-where ``M`` is the customer group's partial sum and ``N`` the seller group's
-row count.  The join then meets one row per order and key on each side, never
-the ``n²`` item pairs, and a hot order or seller costs no more than its number
-of distinct route keys.
+where ``M`` is the order's total of the measure and ``N`` the seller group's row
+count.  So one row per order and seller key is enough, never the ``n²`` item
+pairs, and both factors come from a single scan of the items.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def seller_groups(seller_rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Seller side: rows per ``(order_id, *keys)`` as ``_n``."""
-    return seller_rows.groupBy("order_id", *keys).agg(F.count(F.lit(1)).alias("_n"))
+def paired_groups(items: DataFrame, key: str, totals: dict[str, Column]) -> DataFrame:
+    """Per order and seller ``key``: its item count ``_n``, and ``totals`` over the whole order.
 
-
-def pair_sum(
-    customer_groups: DataFrame,
-    sellers: DataFrame,
-    customer_keys: Sequence[str],
-    seller_keys: Sequence[str],
-    measure: str,
-    out: str,
-) -> DataFrame:
-    """Sum of the customer-side ``measure`` over all within-order pairs, per route.
-
-    ``customer_groups`` has one row per ``(order_id, *customer_keys)`` with the
-    group's partial ``measure`` (NULL when all its values are NULL);
-    ``sellers`` comes from :func:`seller_groups`.  Orders present on one side
-    only drop out, as in an inner join.  The route total is NULL only when every
-    contributing measure is NULL.
+    ``totals`` are sums or counts over items, which are added up per order by a
+    window over the order's few groups.  Items without an order pair with nothing.
     """
-    paired = customer_groups.join(sellers, "order_id", "inner")
-    return paired.groupBy(*customer_keys, *seller_keys).agg(
-        F.sum(F.col(measure) * F.col("_n")).alias(out)
-    )
+    groups = items.where(F.col("order_id").isNotNull()).groupBy("order_id", key)
+    counted = groups.agg(F.count(F.lit(1)).alias("_n"), *(total.alias(name) for name, total in totals.items()))
+    order = Window.partitionBy("order_id")
+    return counted.select("order_id", key, "_n", *(F.sum(name).over(order).alias(name) for name in totals))
 
 
-def pair_copies(customer_groups: DataFrame, sellers: DataFrame, rows: str) -> DataFrame:
-    """One output row per within-order pair, rebuilt from counts.
+def repeated(df: DataFrame, counts: Sequence[str]) -> DataFrame:
+    """Each row as many times as the product of its ``counts``, which are dropped.
 
-    Each customer group of ``rows`` rows meets each seller group of ``_n`` rows,
-    giving ``rows · _n`` identical rows; they are produced by ``explode`` after
-    the join rather than by joining row by row.
+    One factor is expanded after the other, so no array is longer than one count.
     """
-    paired = customer_groups.join(sellers, "order_id", "inner")
-    copies: Column = F.col(rows) * F.col("_n")
-    return paired.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies))).drop(
-        "_copy", "_n", rows
-    )
+    for count in counts:
+        df = df.withColumn(count, F.explode(F.sequence(F.lit(1).cast("long"), F.col(count))))
+    return df.drop(*counts)

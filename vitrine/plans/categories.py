@@ -6,19 +6,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import month_string, purchase_date
-from vitrine.functions.joins import broadcast_if_small
 from vitrine.functions.numeric import half_up_ratio, half_up_ratio_decimal, money
 from vitrine.sources.tables import Tables
 
 
 def product_categories(t: Tables) -> DataFrame:
-    """``product_id -> category``, the English name, NULL when the product's name is unknown.
-
-    Category names are a fixed lookup and are broadcast after a size check.
-    """
-    names = broadcast_if_small(
-        t.category_names.select("product_category_name", F.col("product_category_name_english").alias("category"))
-    )
+    """``product_id -> category``, the English name, NULL when the product's name is unknown."""
+    names = t.category_names.select("product_category_name", F.col("product_category_name_english").alias("category"))
     return t.products.select("product_id", "product_category_name").join(names, "product_category_name", "left").select(
         "product_id", "category"
     )

@@ -11,8 +11,8 @@ from vitrine.plans.sales import order_payments
 from vitrine.sources.tables import Tables
 
 
-def customer_order_value(t: Tables) -> DataFrame:
-    """Distinct orders and payment total per person (``customer_unique_id``).
+def _order_value(t: Tables) -> DataFrame:
+    """Distinct orders and payment total per person, in no order.
 
     Payments are summed per order first, so each order meets its customer row
     once; order ids are unique in the order table, which makes the count of
@@ -25,7 +25,13 @@ def customer_order_value(t: Tables) -> DataFrame:
         orders.join(people, "customer_id", "left")
         .groupBy("customer")
         .agg(F.count("order_id").alias("no_of_orders"), money(F.sum("paid")).alias("total_order_value"))
-        .orderBy(F.col("total_order_value").desc_nulls_last(), F.col("no_of_orders").desc(), "customer")
+    )
+
+
+def customer_order_value(t: Tables) -> DataFrame:
+    """Distinct orders and payment total per person (``customer_unique_id``), highest total first."""
+    return _order_value(t).orderBy(
+        F.col("total_order_value").desc_nulls_last(), F.col("no_of_orders").desc(), "customer"
     )
 
 
@@ -40,14 +46,14 @@ def repeat_customers(t: Tables, min_orders: int = 2) -> DataFrame:
 
 def customer_lifetime_value(t: Tables) -> DataFrame:
     """Mean total payments of paying customers, rounded half up to cents."""
-    paying = _known(customer_order_value(t)).where(F.col("total_order_value").isNotNull())
+    paying = _known(_order_value(t)).where(F.col("total_order_value").isNotNull())
     agg = paying.agg(F.count(F.lit(1)).alias("customers"), F.sum("total_order_value").alias("_sum"))
     return agg.select("customers", half_up_ratio_decimal(F.col("_sum"), F.col("customers"), 2, scale=2).alias("clv"))
 
 
 def conversion_rate(t: Tables) -> DataFrame:
     """Share of people with more than one order."""
-    value = _known(customer_order_value(t))
+    value = _known(_order_value(t))
     agg = value.agg(
         F.count(F.lit(1)).alias("customers"),
         F.count_if(F.col("no_of_orders") > 1).alias("repeat_customers"),
@@ -59,7 +65,7 @@ def conversion_rate(t: Tables) -> DataFrame:
 
 def basket_cents(t: Tables) -> DataFrame:
     """Spend per order of each paying person, rounded half up to whole cents."""
-    paying = _known(customer_order_value(t)).where(F.col("total_order_value").isNotNull())
+    paying = _known(_order_value(t)).where(F.col("total_order_value").isNotNull())
     return paying.select(
         "customer",
         half_up_units(F.col("total_order_value"), F.col("no_of_orders"), 2, scale=2).alias("basket_cents"),
@@ -85,7 +91,7 @@ def approx_median_basket_size(t: Tables, accuracy: int = 10_000) -> DataFrame:
 
 def basket_log_scatter(t: Tables) -> DataFrame:
     """Base-10 logarithms of spend per order and of the order count, per person."""
-    value = _known(customer_order_value(t))
+    value = _known(_order_value(t))
     basket = F.col("total_order_value").cast("double") / F.col("no_of_orders")
     return value.select(
         "customer",

@@ -13,8 +13,7 @@ from vitrine.sources.tables import Tables
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def delivery_time(t: Tables) -> DataFrame:
-    """Calendar days from purchase to delivery per order with both timestamps; negatives kept."""
+def _delivery_time(t: Tables) -> DataFrame:
     o = t.orders.where(
         F.col("order_purchase_timestamp").isNotNull() & F.col("order_delivered_customer_date").isNotNull()
     )
@@ -23,11 +22,15 @@ def delivery_time(t: Tables) -> DataFrame:
         purchase_date().alias("payment_date"),
         F.to_date("order_delivered_customer_date").alias("actual_date"),
         days_between("order_delivered_customer_date", "order_purchase_timestamp").alias("payment_delivery_diff"),
-    ).orderBy("payment_date", "order_id")
+    )
 
 
-def delivery_forecast_error(t: Tables) -> DataFrame:
-    """Actual minus estimated delivery day per delivered order; positive means late."""
+def delivery_time(t: Tables) -> DataFrame:
+    """Calendar days from purchase to delivery per order with both timestamps; negatives kept."""
+    return _delivery_time(t).orderBy("payment_date", "order_id")
+
+
+def _forecast_error(t: Tables) -> DataFrame:
     o = t.orders.where(F.col("order_delivered_customer_date").isNotNull())
     return o.select(
         "order_id",
@@ -36,11 +39,16 @@ def delivery_forecast_error(t: Tables) -> DataFrame:
         F.to_date("order_delivered_customer_date").alias("actual_date"),
         days_between("order_delivered_customer_date", "order_estimated_delivery_date").alias("act_est_delivery_diff"),
         "order_purchase_timestamp",
-    ).orderBy("order_purchase_timestamp", "order_id").drop("order_purchase_timestamp")
+    )
+
+
+def delivery_forecast_error(t: Tables) -> DataFrame:
+    """Actual minus estimated delivery day per delivered order; positive means late."""
+    return _forecast_error(t).orderBy("order_purchase_timestamp", "order_id").drop("order_purchase_timestamp")
 
 
 def _delivery_days(t: Tables) -> DataFrame:
-    return delivery_time(t).select(F.col("payment_delivery_diff").alias("d"))
+    return _delivery_time(t).select(F.col("payment_delivery_diff").alias("d"))
 
 
 def median_delivery_time(t: Tables) -> DataFrame:
@@ -89,7 +97,7 @@ def delivery_time_boxplot(t: Tables) -> DataFrame:
 
 def forecast_error_by_month(t: Tables) -> DataFrame:
     """Spread of the delivery forecast error per purchase month."""
-    err = delivery_forecast_error(t).where(F.col("act_est_delivery_diff").isNotNull())
+    err = _forecast_error(t).where(F.col("act_est_delivery_diff").isNotNull())
     d = F.col("act_est_delivery_diff")
     agg = err.groupBy(F.date_format("payment_date", "yyyy-MM").alias("month")).agg(
         F.count(F.lit(1)).alias("orders"),

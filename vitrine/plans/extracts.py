@@ -44,22 +44,20 @@ def materialize_locations(t: Tables, store: TableStore) -> DataFrame:
     Reading the stored table gives later joins a file-size estimate, so the
     planner broadcasts it when it is small and shuffles otherwise.
     """
-    store.write("locations", geography.build_locations(t))
-    return store.read("locations")
+    return store.replace("locations", geography.build_locations(t))
 
 
 def export_extract(t: Tables, store: TableStore) -> DataFrame:
     """Write daily sales as a CSV extract and return the file read back as text, in file order."""
-    write_extract(store, "daily_sales", sales.daily_sales(t))
-    return read_extract(store, "daily_sales", ["day", "revenue"]).orderBy("day")
+    path = write_extract(store, "daily_sales", sales.daily_sales(t))
+    return read_extract(store.spark, path, ["day", "revenue"]).orderBy("day")
 
 
 def write_extracts(t: Tables, store: TableStore, reports: dict[str, Report]) -> DataFrame:
     """Build the lookup once, write every report as CSV, and count the data rows written."""
     located = t.with_locations(materialize_locations(t, store))
-    for name, report in reports.items():
-        write_extract(store, name, report(located))
-    counts = [extract_row_count(store, name) for name in reports]
+    paths = {name: write_extract(store, name, report(located)) for name, report in reports.items()}
+    counts = [extract_row_count(store.spark, name, path) for name, path in paths.items()]
     return reduce(DataFrame.unionByName, counts).orderBy("extract")
 
 

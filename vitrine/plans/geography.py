@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.columns import month_string, purchase_date
-from vitrine.functions.joins import broadcast_bounded_by
 from vitrine.functions.numeric import money
 from vitrine.operators.range_lookup import range_lookup
 from vitrine.sources.tables import Tables
@@ -101,11 +100,6 @@ def state_centroids(t: Tables) -> DataFrame:
     )
 
 
-def centroids_for_join(t: Tables) -> DataFrame:
-    """State centres, broadcast: one row per range state code plus NULL, so bounded by the ranges."""
-    return broadcast_bounded_by(state_centroids(t), t.zip_ranges)
-
-
 def _order_payments(t: Tables) -> DataFrame:
     """Payments summed per order; payment rows of unknown orders are dropped later by the joins."""
     return t.payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
@@ -161,7 +155,7 @@ def daily_zip_sales(t: Tables) -> DataFrame:
         .join(loc, "customer_zip_code_prefix", "left")
     )
     return (
-        rows.groupBy(purchase_date().alias("date"), "zip_code_prefix", "latitude", "longitude")
-        .agg(money(F.sum("paid")).alias("revenue"))
+        rows.groupBy(purchase_date().alias("date"), "zip_code_prefix")
+        .agg(F.min("latitude").alias("latitude"), F.min("longitude").alias("longitude"), money(F.sum("paid")).alias("revenue"))
         .orderBy("date", "zip_code_prefix")
     )

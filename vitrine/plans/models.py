@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import days_between
 from vitrine.plans.geography import locate, locations_of
+from vitrine.sources.store import written_once
 from vitrine.sources.tables import Tables
 
 CUTOFF = "2018-06-01"
+VALIDATION_START = "2018-03-01"
 ORIGIN = "2016-09-04"
 MISSING = -999.0  # stands in for an unknown numeric feature; trees split it off
 
@@ -79,14 +81,16 @@ PURCHASE_NUMERIC = [
 ]
 
 
-# The delivery model uses the estimate, both places and the order's age; basket
-# and calendar features added noise without lowering the error on later orders.
-DELIVERY_NUMERIC = [
+# The estimate, both places and the order's age, without basket and calendar.
+PLACE_NUMERIC = [
     "estimate_days", "customer_latitude", "customer_longitude", "distance", "age_days",
     "seller_latitude", "seller_longitude",
 ]
 
 
+FEATURE_SETS = {"purchase": PURCHASE_NUMERIC, "place": PLACE_NUMERIC}
+
+
 def _filled(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.select(
         *[c for c in df.columns if c not in cols],
@@ -94,8 +98,32 @@ def _filled(df: DataFrame, cols: list[str]) -> DataFrame:
     )
 
 
+def _before(day: str) -> F.Column:
+    return F.col("order_purchase_timestamp") < F.lit(day).cast("timestamp_ntz")
+
+
 def _before_cutoff() -> F.Column:
-    return F.col("order_purchase_timestamp") < F.lit(CUTOFF).cast("timestamp_ntz")
+    return _before(CUTOFF)
+
+
+def _delivery_pipeline(numeric: list[str]) -> Pipeline:
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol="customer_state", outputCol="state_index", handleInvalid="keep"),
+            VectorAssembler(inputCols=numeric + ["state_index"], outputCol="features"),
+            GBTRegressor(lossType="absolute", maxIter=25, maxDepth=4, stepSize=0.25, seed=11, maxBins=64),
+        ]
+    )
+
+
+def _better_features(train: DataFrame) -> list[str]:
+    """The feature set with the lower error on the last orders before the cut-off."""
+    earlier, later = train.where(_before(VALIDATION_START)), train.where(~_before(VALIDATION_START))
+    if earlier.isEmpty() or later.isEmpty():
+        return PURCHASE_NUMERIC
+    error = F.avg(F.abs(F.col("prediction") - F.col("label")))
+    scored = {k: _delivery_pipeline(f).fit(earlier).transform(later).agg(error).first()[0] for k, f in FEATURE_SETS.items()}
+    return FEATURE_SETS[min(scored, key=scored.get)]
 
 
 def delivery_days_model(t: Tables) -> DataFrame:
@@ -103,18 +131,10 @@ def delivery_days_model(t: Tables) -> DataFrame:
     labelled = _purchase_features(t).where(F.col("order_delivered_customer_date").isNotNull()).withColumn(
         "label", days_between("order_delivered_customer_date", "order_purchase_timestamp")
     )
-    data = _filled(labelled, PURCHASE_NUMERIC).withColumn("label", F.col("label").cast("double"))
+    data = written_once(_filled(labelled, PURCHASE_NUMERIC).withColumn("label", F.col("label").cast("double")))
     train = data.where(_before_cutoff())
-    test = data.where(~_before_cutoff())
-    pipeline = Pipeline(
-        stages=[
-            StringIndexer(inputCol="customer_state", outputCol="state_index", handleInvalid="keep"),
-            VectorAssembler(inputCols=DELIVERY_NUMERIC + ["state_index"], outputCol="features"),
-            GBTRegressor(lossType="absolute", maxIter=25, maxDepth=4, stepSize=0.25, seed=11, maxBins=64),
-        ]
-    )
-    model = pipeline.fit(train)
-    return model.transform(test).select(
+    model = _delivery_pipeline(_better_features(train)).fit(train)
+    return model.transform(data.where(~_before_cutoff())).select(
         "order_id", F.col("label").cast("int").alias("actual_days"), F.col("prediction").alias("predicted_days")
     )
 
@@ -129,30 +149,14 @@ def _review_examples(t: Tables) -> DataFrame:
     )
 
 
-def _seller_low_rate(train: DataFrame, t: Tables, prior: F.Column, weight: float = 20.0) -> DataFrame:
-    """Smoothed share of low reviews per seller among training examples, averaged per order."""
-    order_sellers = t.items.select("order_id", "seller_id").distinct()
-    per_seller = (
-        train.join(order_sellers, "order_id", "inner")
-        .groupBy("seller_id")
-        .agg(F.count(F.lit(1)).alias("_n"), F.count_if("low").alias("_low"))
-        .select("seller_id", ((F.col("_low") + prior * weight) / (F.col("_n") + weight)).alias("_rate"))
-    )
-    return (
-        order_sellers.join(per_seller, "seller_id", "left")
-        .groupBy("order_id")
-        .agg(F.avg(F.coalesce("_rate", prior)).alias("seller_low_rate"))
-    )
-
-
-REVIEW_NUMERIC = PURCHASE_NUMERIC + ["delivered", "delivery_days", "late_days", "seller_low_rate"]
+REVIEW_NUMERIC = PURCHASE_NUMERIC + ["delivered", "delivery_days", "late_days"]
 
 
 def low_review_classifier(t: Tables) -> DataFrame:
     """Probability that a review is low (score 1 or 2), for pairs whose order follows the cut-off.
 
-    Inputs are order facts and delivery outcomes, never the review's text or
-    score; the seller's historical low share is computed from training pairs only.
+    Inputs are order facts and delivery outcomes, never anything taken from
+    reviews.
     """
     orders = _purchase_features(t).withColumns(
         {
@@ -162,13 +166,7 @@ def low_review_classifier(t: Tables) -> DataFrame:
         }
     )
     examples = _review_examples(t).join(orders, "order_id", "inner")
-    train = examples.where(_before_cutoff())
-    prior = train.select(F.avg(F.col("low").cast("double"))).scalar()
-    rates = _seller_low_rate(train.select("order_id", "low"), t, prior)
-    data = _filled(
-        examples.join(rates, "order_id", "left").withColumn("seller_low_rate", F.coalesce("seller_low_rate", prior)),
-        REVIEW_NUMERIC,
-    ).withColumn("label", F.col("low").cast("double"))
+    data = written_once(_filled(examples, REVIEW_NUMERIC).withColumn("label", F.col("low").cast("double")))
     pipeline = Pipeline(
         stages=[
             StringIndexer(inputCol="customer_state", outputCol="state_index", handleInvalid="keep"),

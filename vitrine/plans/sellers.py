@@ -91,10 +91,9 @@ def approx_heavy_sellers(t: Tables, support: float = 0.01, error: float = 0.005)
     above ``support`` is reported and none below ``support - error``.
     """
     k = math.ceil(2 / error)
-    estimates, total = frequent_values(t.items, "seller_id", k)
-    n = total.select("n").scalar()
     return (
-        estimates.where(F.col("estimate") >= F.lit(support - error) * n)
+        frequent_values(t.items, "seller_id", k)
+        .where(F.col("estimate") >= F.lit(support - error) * F.col("n"))
         .select(F.col("value").alias("seller_id"), F.col("estimate").alias("item_rows"))
         .orderBy(F.col("item_rows").desc(), "seller_id")
     )

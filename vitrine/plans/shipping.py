@@ -12,9 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.functions.numeric import half_up_ratio, money
-from vitrine.operators.routes import pair_copies, pair_sum, seller_groups
+from vitrine.operators.routes import paired_groups, repeated
 from vitrine.plans.categories import product_categories
-from vitrine.plans.geography import centroids_for_join, locate, locations_of
+from vitrine.plans.geography import locate, locations_of, state_centroids
 from vitrine.sources.tables import Tables
 
 CUSTOMER_PLACE = ["customer_zip_code_prefix", "customer_latitude", "customer_longitude"]
@@ -40,26 +40,21 @@ def order_customer_state(t: Tables) -> DataFrame:
     return t.orders.select("order_id", "customer_id").join(customers, "customer_id", "left").drop("customer_id")
 
 
-def order_customer_place(t: Tables, locations: DataFrame) -> DataFrame:
-    """``order_id ->`` the lookup's prefix and centre of the order's customer, NULL when unknown."""
-    customers = t.customers.select("customer_id", F.col("customer_zip_code_prefix").alias("_prefix"))
-    orders = t.orders.select("order_id", "customer_id").join(customers, "customer_id", "left")
-    return locate(orders, "_prefix", locations, "customer").select("order_id", *CUSTOMER_PLACE)
-
-
-def item_sellers(t: Tables, locations: DataFrame | None = None) -> DataFrame:
-    """Item rows with the seller's stored state and, given the lookup, the seller's place."""
-    sellers = t.sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("_prefix"), "seller_state")
-    items = t.items.join(sellers, "seller_id", "left")
-    if locations is None:
-        return items.drop("_prefix")
-    return locate(items, "_prefix", locations, "seller").drop("_prefix")
+def _customer_orders(t: Tables) -> DataFrame:
+    """Orders with the stored state and postcode prefix (``_customer``) of their customer row."""
+    customers = t.customers.select(
+        "customer_id", "customer_state", F.col("customer_zip_code_prefix").alias("_customer")
+    )
+    orders = t.orders.select(
+        "order_id", "customer_id", F.col("order_delivered_customer_date").isNotNull().alias("_delivered")
+    )
+    return orders.join(customers, "customer_id", "left").drop("customer_id")
 
 
-def _items_per_order(t: Tables) -> DataFrame:
-    return t.items.groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("_items"), F.sum("freight_value").alias("_freight")
-    )
+def _seller_items(t: Tables) -> DataFrame:
+    """Items with the stored state and postcode prefix (``_seller``) of their seller row."""
+    sellers = t.sellers.select("seller_id", "seller_state", F.col("seller_zip_code_prefix").alias("_seller"))
+    return t.items.join(sellers, "seller_id", "left")
 
 
 def _payments_per_order(t: Tables) -> DataFrame:
@@ -78,7 +73,7 @@ def _distance() -> Column:
 
 def with_state_centres(flow: DataFrame, t: Tables) -> DataFrame:
     """Attach state centres to both ends by exact equality of the stored state text."""
-    centres = centroids_for_join(t).where(F.col("state_code").isNotNull())
+    centres = state_centroids(t).where(F.col("state_code").isNotNull())
     customer = centres.select(
         F.col("state_code").alias("customer_state"),
         F.col("state_lat").alias("customer_state_lat"),
@@ -103,17 +98,18 @@ def state_freight_flow(t: Tables) -> DataFrame:
     ``n_z`` is the number of the order's items whose seller is in state ``z``.
     Orders without items drop out.
     """
-    customer = t.orders.select("order_id").join(_items_per_order(t), "order_id", "inner").join(
-        order_customer_state(t), "order_id", "left"
+    groups = paired_groups(_seller_items(t), "seller_state", {"_freight": F.sum("freight_value")})
+    flow = (
+        groups.join(_customer_orders(t), "order_id")
+        .groupBy("customer_state", "seller_state")
+        .agg(money(F.sum(F.col("_freight") * F.col("_n"))).alias("total_freight_value"))
     )
-    sellers = seller_groups(item_sellers(t), ["seller_state"])
-    flow = pair_sum(customer, sellers, ["customer_state"], ["seller_state"], "_freight", "_total")
-    return with_state_centres(flow.withColumn("total_freight_value", money(F.col("_total"))), t)
+    return with_state_centres(flow, t)
 
 
 def state_freight_flow_corrected(t: Tables) -> DataFrame:
     """Freight per state pair, each item's freight counted once on its own route."""
-    items = item_sellers(t).join(order_customer_state(t), "order_id", "left")
+    items = _seller_items(t).join(order_customer_state(t), "order_id", "left")
     flow = items.groupBy("customer_state", "seller_state").agg(
         money(F.sum("freight_value")).alias("total_freight_value")
     )
@@ -195,6 +191,11 @@ def top_shipping_destinations(t: Tables, k: int = 10) -> DataFrame:
 # -- distances ---------------------------------------------------------------------------------
 
 
+def _located(df: DataFrame, loc: DataFrame) -> DataFrame:
+    """The lookup's prefix and centre of both ends; a prefix that it lacks becomes NULL."""
+    return locate(locate(df, "_customer", loc, "customer"), "_seller", loc, "seller")
+
+
 def shipping_distance(t: Tables) -> DataFrame:
     """Seller-to-customer distance in degrees, one row per paired row as the dashboard wrote it.
 
@@ -203,17 +204,10 @@ def shipping_distance(t: Tables) -> DataFrame:
     seller place ``z``.  The copies come from counts; the output is this large
     by definition.
     """
-    loc = locations_of(t)
-    customer = (
-        t.orders.select("order_id")
-        .join(_payments_per_order(t), "order_id", "inner")
-        .join(_items_per_order(t), "order_id", "inner")
-        .join(order_customer_place(t, loc), "order_id", "left")
-        .withColumn("_rows", F.col("_payments") * F.col("_items"))
-        .select("order_id", *CUSTOMER_PLACE, "_rows")
-    )
-    sellers = seller_groups(item_sellers(t, loc), SELLER_PLACE)
-    rows = pair_copies(customer, sellers, "_rows")
+    groups = paired_groups(_seller_items(t), "_seller", {"_items": F.count(F.lit(1))})
+    paid = groups.join(_customer_orders(t), "order_id").join(_payments_per_order(t), "order_id")
+    rows = repeated(_located(paid, locations_of(t)), ["_payments", "_items", "_n"])
+    # Order and seller place after the distance, so that the rows without one are split as well.
     return rows.select(
         "order_id",
         "customer_zip_code_prefix",
@@ -222,23 +216,19 @@ def shipping_distance(t: Tables) -> DataFrame:
         "customer_longitude",
         "seller_latitude",
         "seller_longitude",
-    ).orderBy(F.col("shipping_distance").desc_nulls_last())
+    ).orderBy(F.col("shipping_distance").desc_nulls_last(), "order_id", "seller_latitude", "seller_longitude")
 
 
-def shipments(t: Tables) -> DataFrame:
-    """Distinct (order, seller) pairs among the items."""
-    return t.items.select("order_id", "seller_id").distinct()
-
-
-def _shipment_places(t: Tables, locations: DataFrame) -> DataFrame:
-    sellers = t.sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("_prefix"))
-    located = locate(shipments(t).join(sellers, "seller_id", "left"), "_prefix", locations, "seller")
-    return located.drop("_prefix").join(order_customer_place(t, locations), "order_id", "left")
+def _shipments(t: Tables) -> DataFrame:
+    """Distinct (order, seller) pairs among the items, with the prefixes of both ends."""
+    pairs = t.items.select("order_id", "seller_id").distinct()
+    sellers = t.sellers.select("seller_id", F.col("seller_zip_code_prefix").alias("_seller"))
+    return pairs.join(sellers, "seller_id", "left").join(_customer_orders(t), "order_id", "left")
 
 
 def shipping_distance_corrected(t: Tables) -> DataFrame:
     """Distance in degrees per shipment (order and seller), paid or not."""
-    rows = _shipment_places(t, locations_of(t))
+    rows = _located(_shipments(t), locations_of(t))
     return rows.select(
         "order_id",
         "seller_id",
@@ -254,10 +244,16 @@ def shipping_distance_corrected(t: Tables) -> DataFrame:
 # -- postcode flows ----------------------------------------------------------------------------
 
 
-def _route_flow(customer: DataFrame, t: Tables, loc: DataFrame, measure: str, out: str) -> DataFrame:
-    sellers = seller_groups(item_sellers(t, loc), SELLER_PLACE)
-    flow = pair_sum(customer, sellers, CUSTOMER_PLACE, SELLER_PLACE, measure, out)
-    return flow.select(*ROUTE, out).orderBy("customer_zip_code_prefix", "seller_zip_code_prefix")
+def _route_sums(rows: DataFrame, t: Tables, measure: Column, out: str) -> DataFrame:
+    """Sum ``measure`` per pair of postcode prefixes and attach the prefixes' centres.
+
+    Rows are summed by the stored prefixes first, so that only routes meet the lookup.
+    Prefixes that it lacks become NULL, and routes that are equal then are added up.
+    """
+    routes = _located(rows.groupBy("_customer", "_seller").agg(measure.alias(out)), locations_of(t))
+    centres = [F.min(c).alias(c) for c in ROUTE if not c.endswith("prefix")]
+    ends = ["customer_zip_code_prefix", "seller_zip_code_prefix"]
+    return routes.groupBy(*ends).agg(*centres, F.sum(out).alias(out)).select(*ROUTE, out).orderBy(*ends)
 
 
 def zip_weight_flow(t: Tables) -> DataFrame:
@@ -267,78 +263,48 @@ def zip_weight_flow(t: Tables) -> DataFrame:
     customer place (NULL when the order is unknown); each order's weight sum
     meets the seller-side item count of every seller place.
     """
-    loc = locations_of(t)
-    weights = (
-        t.items.join(t.products.select("product_id", "product_weight_g"), "product_id", "inner")
-        .groupBy("order_id")
-        .agg(F.sum("product_weight_g").alias("_weight"))
-    )
-    customer = weights.join(order_customer_place(t, loc), "order_id", "left")
-    flow = _route_flow(customer, t, loc, "_weight", "total_freight_value")
-    return flow.withColumn("total_freight_value", F.col("total_freight_value").cast("long"))
+    products = t.products.select("product_id", "product_weight_g", F.lit(1).alias("_known"))
+    items = _seller_items(t).join(products, "product_id", "left")
+    totals = {"_weight": F.sum("product_weight_g"), "_products": F.count("_known")}
+    groups = paired_groups(items, "_seller", totals).where("_products > 0")
+    rows = groups.join(_customer_orders(t), "order_id", "left")
+    return _route_sums(rows, t, F.sum(F.col("_weight") * F.col("_n")), "total_freight_value")
 
 
 def zip_shipment_flow(t: Tables) -> DataFrame:
     """Delivered item pairings per prefix route: ``n·n_z`` for a delivered order, else 0."""
-    loc = locations_of(t)
-    delivered = F.col("order_delivered_customer_date").isNotNull()
-    customer = (
-        t.orders.select("order_id", "order_delivered_customer_date")
-        .join(_items_per_order(t), "order_id", "inner")
-        .join(order_customer_place(t, loc), "order_id", "left")
-        .withColumn("_delivered_rows", F.when(delivered, F.col("_items")).otherwise(F.lit(0).cast("long")))
-    )
-    return _route_flow(customer, t, loc, "_delivered_rows", "no_of_shipments")
+    groups = paired_groups(_seller_items(t), "_seller", {"_items": F.count(F.lit(1))})
+    pairs = F.when(F.col("_delivered"), F.col("_items") * F.col("_n")).otherwise(0)
+    return _route_sums(groups.join(_customer_orders(t), "order_id"), t, F.sum(pairs), "no_of_shipments")
 
 
 def zip_freight_flow(t: Tables) -> DataFrame:
     """Freight per prefix route as the dashboard wrote it: ``p·F·n_z`` per order and seller place."""
-    loc = locations_of(t)
-    customer = (
-        t.orders.select("order_id")
-        .join(_payments_per_order(t), "order_id", "inner")
-        .join(_items_per_order(t), "order_id", "inner")
-        .join(order_customer_place(t, loc), "order_id", "left")
-        .withColumn("_paid_freight", F.col("_freight") * F.col("_payments"))
-    )
-    flow = _route_flow(customer, t, loc, "_paid_freight", "total_freight_value")
+    groups = paired_groups(_seller_items(t), "_seller", {"_freight": F.sum("freight_value")})
+    rows = groups.join(_customer_orders(t), "order_id").join(_payments_per_order(t), "order_id")
+    freight = F.sum(F.col("_freight") * F.col("_payments") * F.col("_n"))
+    flow = _route_sums(rows, t, freight, "total_freight_value")
     return flow.withColumn("total_freight_value", money(F.col("total_freight_value")))
 
 
-def _item_routes(t: Tables, loc: DataFrame) -> DataFrame:
-    """Every item with its order's customer place and its seller's place."""
-    return item_sellers(t, loc).join(order_customer_place(t, loc), "order_id", "left")
+def _item_routes(t: Tables) -> DataFrame:
+    """Every item with the prefixes of its order's customer and of its seller."""
+    return _seller_items(t).join(_customer_orders(t), "order_id", "left")
 
 
 def zip_weight_flow_corrected(t: Tables) -> DataFrame:
     """Product weight in kilograms per prefix route, each item once."""
-    loc = locations_of(t)
-    items = _item_routes(t, loc).join(t.products.select("product_id", "product_weight_g"), "product_id", "left")
-    return (
-        items.groupBy(*ROUTE)
-        .agg((F.sum("product_weight_g") / F.lit(1000.0)).alias("total_weight_kg"))
-        .orderBy("customer_zip_code_prefix", "seller_zip_code_prefix")
-    )
+    items = _item_routes(t).join(t.products.select("product_id", "product_weight_g"), "product_id", "left")
+    flow = _route_sums(items, t, F.sum("product_weight_g"), "total_weight_kg")
+    return flow.withColumn("total_weight_kg", F.col("total_weight_kg") / F.lit(1000.0))
 
 
 def zip_shipment_flow_corrected(t: Tables) -> DataFrame:
     """Delivered shipments (order and seller) per prefix route; undelivered-only routes show 0."""
-    loc = locations_of(t)
-    delivered = t.orders.select("order_id", F.col("order_delivered_customer_date").isNotNull().alias("_delivered"))
-    rows = _shipment_places(t, loc).join(delivered, "order_id", "left")
-    return (
-        rows.groupBy(*ROUTE)
-        .agg(F.count_if(F.coalesce("_delivered", F.lit(False))).alias("no_of_shipments"))
-        .orderBy("customer_zip_code_prefix", "seller_zip_code_prefix")
-    )
+    return _route_sums(_shipments(t), t, F.count_if("_delivered"), "no_of_shipments")
 
 
 def zip_freight_flow_corrected(t: Tables) -> DataFrame:
     """Freight per prefix route, each item's freight once and payments ignored."""
-    loc = locations_of(t)
-    return (
-        _item_routes(t, loc)
-        .groupBy(*ROUTE)
-        .agg(money(F.sum("freight_value")).alias("total_freight_value"))
-        .orderBy("customer_zip_code_prefix", "seller_zip_code_prefix")
-    )
+    flow = _route_sums(_item_routes(t), t, F.sum("freight_value"), "total_freight_value")
+    return flow.withColumn("total_freight_value", money(F.col("total_freight_value")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,17 +27,16 @@ def write_extract(store: TableStore, name: str, df: DataFrame) -> str:
     return store.write(name, _plain_text(df), fmt="csv", header=True, nullValue="", emptyValue='""')
 
 
-def read_extract(store: TableStore, name: str, columns: list[str]) -> DataFrame:
+def read_extract(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """An extract read back as text, every column a string and empty fields NULL."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
-    return store.read(name, fmt="csv", schema=schema, header=True)
+    return spark.read.schema(schema).option("header", True).csv(path)
 
 
-def extract_row_count(store: TableStore, name: str) -> DataFrame:
+def extract_row_count(spark: SparkSession, name: str, path: str) -> DataFrame:
     """Data rows of a written extract (the header line excluded), as a one-row frame."""
-    path = store.path(name)
     return (
-        store.spark.read.option("header", True).csv(path)
+        spark.read.option("header", True).csv(path)
         .agg(F.count(F.lit(1)).alias("row_count"))
         .select(F.lit(name).alias("extract"), "row_count")
     )

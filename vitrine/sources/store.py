@@ -4,17 +4,14 @@ A table lives under ``<root>/<name>/``.  Every write goes to a fresh folder;
 once the write has finished, an empty marker ``_published/<version>=<folder>``
 makes it visible.  Readers take the highest published version, so a rerun
 replaces a table, a failed or repeated write leaves at most an unpublished
-folder behind, and no job ever removes a path it was given.  Versions written
-by streaming micro-batches are their batch ids, which makes a replayed batch
-recognisable.
+folder behind, and no job ever removes a path it was given.
 
-The root is the cluster's shared folder (``spark.checkpoint.dir``) unless a
-caller passes another one.
+The root is the cluster's shared folder unless a caller passes another one, so
+that later sessions find the tables again.
 """
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
@@ -22,23 +19,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
-
-    Read from the session; only a local session without one gets a private
-    temporary folder, since on a cluster every executor must reach the path.
-    """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="vitrine-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
+    """The folder that all sessions of a cluster share: ``spark.checkpoint.dir``, or else the warehouse."""
+    configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
+    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """The rows written to the shared folder and read from there, so that several passes compute them once."""
+    sc = df.sparkSession.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint()
 
 
 def new_version() -> str:
@@ -58,7 +49,7 @@ class TableStore:
 
     @classmethod
     def shared(cls, spark: SparkSession, *parts: str) -> "TableStore":
-        return cls(spark, "/".join([shared_root(spark).rstrip("/"), "vitrine", *parts]))
+        return cls(spark, "/".join([shared_root(spark), "vitrine", *parts]))
 
     def _fs(self, path: str):
         p = self._Path(path)
@@ -71,16 +62,15 @@ class TableStore:
         by_version: dict[str, str] = {}
         for status in fs.listStatus(p):
             version, _, folder = status.getPath().getName().partition("=")
-            # A replayed write may publish its version twice; both copies hold the
+            # A repeated write may publish its version twice; both copies hold the
             # same rows, so one per version is kept.
             by_version[version] = max(folder, by_version.get(version, ""))
         return sorted(by_version.items())
 
-    def versions(self, name: str) -> list[str]:
-        return [v for v, _ in self._markers(name)]
-
-    def has_version(self, name: str, version: str) -> bool:
-        return version in self.versions(name)
+    def version(self, name: str) -> str | None:
+        """The highest published version, None if nothing is published."""
+        markers = self._markers(name)
+        return markers[-1][0] if markers else None
 
     def path(self, name: str) -> str | None:
         """Data folder of the highest published version, None if nothing is published."""
@@ -101,7 +91,11 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, version: str | None = None, fmt: str = "parquet",
               **options) -> str:
-        """Write ``df`` to a new folder and publish it as ``version``; returns the data folder."""
+        """Write ``df`` to a new folder and publish it as ``version``; returns the data folder.
+
+        A caller that goes on with the rows reads them from this folder: another
+        run may publish a newer version meanwhile.
+        """
         version = version or new_version()
         folder = f"v{version}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{name}/{folder}"
@@ -110,22 +104,24 @@ class TableStore:
         fs.create(marker, False).close()
         return path
 
-    def read(self, name: str, fmt: str = "parquet", schema=None, **options) -> DataFrame:
+    def replace(self, name: str, df: DataFrame) -> DataFrame:
+        """Publish ``df`` as the table's new content and return the rows as stored."""
+        return self.spark.read.parquet(self.write(name, df))
+
+    def read(self, name: str, schema=None) -> DataFrame:
+        """The highest published version; without any, an empty table of ``schema``."""
         path = self.path(name)
         if path is None:
             if schema is not None:
                 return self.spark.createDataFrame([], schema)
             raise FileNotFoundError(f"table {name} has no published version under {self.root}")
-        reader = self.spark.read.format(fmt).options(**options)
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.load(path)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(path)
 
-    def read_all(self, name: str, schema, fmt: str = "parquet", before: str | None = None,
-                 after: str | None = None) -> DataFrame:
+    def read_all(self, name: str, schema, before: str | None = None, after: str | None = None) -> DataFrame:
         """Union of the published versions (below ``before``, above ``after`` if given);
         empty with ``schema`` when none."""
         paths = self.paths(name, before, after)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.format(fmt).schema(schema).load(paths)
+        return self.spark.read.schema(schema).parquet(*paths)

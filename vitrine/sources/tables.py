@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from vitrine.sources.schemas import RAW_TABLES
+from vitrine.sources.store import TableStore
 
 
 class SchemaMismatch(TypeError):
@@ -90,9 +91,21 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = False
 
 
 def load_tables(spark: SparkSession, root: str, validate: bool = False) -> Tables:
-    """Declare and scan the typed tables stored as ``<root>/<name>.parquet``."""
-    frames = {_FIELD_OF[name]: read_table(spark, root, name, validate) for name in RAW_TABLES}
-    return Tables(**frames)
+    """Declare and scan the typed tables under ``root``.
+
+    They are files named ``<root>/<name>.parquet``, or the tables that a setup
+    job has stored there (see :class:`~vitrine.sources.store.TableStore`).
+    Stored tables bring their locations lookup along, if it is newer than the
+    samples and ranges that it is made from.
+    """
+    store = TableStore(spark, root)
+    if store.path("order_headers") is None:
+        return tables_from_frames({name: read_table(spark, root, name, validate) for name in RAW_TABLES})
+    tables = tables_from_frames({name: store.read(name, RAW_TABLES[name]) for name in RAW_TABLES})
+    made = store.version("locations")
+    if made and made > max(store.version(name) or "" for name in ("geolocation", "zip_ranges")):
+        return tables.with_locations(store.read("locations"))
+    return tables
 
 
 def tables_from_frames(frames: dict[str, DataFrame]) -> Tables:
