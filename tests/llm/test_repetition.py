@@ -148,6 +148,14 @@ def test_a_group_larger_than_a_block_stays_whole(spark):
     assert [r.component_id for r in found.select("component_id").distinct().collect()] == [1]
 
 
+def test_groups_in_more_text_than_is_read_at_once(spark):
+    rng = random.Random(9)
+    texts = [corpora.words(rng, 4_000) for _ in range(40)]
+    docs = corpora.documents(spark, texts + [_edited(rng, t, 20) for t in texts]).coalesce(1)
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    assert {r.doc_id: r.component_id for r in found} == {k + 1: k % 40 + 1 for k in range(80)}
+
+
 def test_components_of_long_chains_and_stars(spark):
     chain = [(k, k + 1) for k in range(1, 120)]
     star = [(1_000, 1_000 + k) for k in range(1, 80)]

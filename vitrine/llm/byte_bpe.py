@@ -29,7 +29,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 NEVER = 1 << 62
 MERGED_WORDS = 2_000
 """Words merged together; more would leave the processor's cache."""
-CACHED_WORDS = 150_000
+CACHED_WORDS = 100_000
 """Encoded words that a worker remembers, and as many from before."""
 
 

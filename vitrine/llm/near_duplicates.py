@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.sketches import maybe_in
+from vitrine.llm.sketches import sketch_of
 from vitrine.llm.texts import Words, from_texts, mixed, stored
 
 SHINGLE = 5
@@ -151,11 +151,22 @@ def _linked(group: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(spanning_links(group["rep"].tolist(), coordinates, sets), columns=["a", "b"])
 
 
-def _full_sets(piece: pa.RecordBatch) -> list:
-    hashes, sizes = shingle_sets(piece.column("text"))
-    # One byte per coordinate tells nearly all values apart; the full sets decide.
-    minima = _minima(hashes, sizes).astype(np.uint8)
-    return [[s.tobytes() for s in np.split(hashes, np.cumsum(sizes)[:-1])], [m.tobytes() for m in minima]]
+def _full_sets(docs: DataFrame, reps: DataFrame) -> DataFrame:
+    """Shingle sets and short coordinates of the documents in ``reps``, and of few others."""
+    members = docs.sparkSession.sparkContext.broadcast(sketch_of(reps.select(F.xxhash64("rep"))))
+
+    def compute(piece: pa.RecordBatch) -> list:
+        wanted = members.value.repeated(piece.column("rep_hash").to_numpy().view(np.uint64))
+        hashes, sizes = shingle_sets(piece.column("text").filter(pa.array(wanted)))
+        # One byte per coordinate tells nearly all values apart; the full sets decide.
+        minima = _minima(hashes, sizes).astype(np.uint8)
+        sets, coordinates = [None] * len(wanted), [None] * len(wanted)
+        for k, own, least in zip(np.flatnonzero(wanted), np.split(hashes, np.cumsum(sizes)[:-1]), minima):
+            sets[k], coordinates[k] = own.tobytes(), least.tobytes()
+        return [sets, coordinates]
+
+    named = docs.select(F.col("doc_id").alias("rep"), F.xxhash64("doc_id").alias("rep_hash"), "text")
+    return from_texts(named, ["rep"], "shingles binary, coordinates binary", compute, needs=["rep_hash"]).where("length(shingles) > 0")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -172,13 +183,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = stored(named.groupBy(*key).agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")))
     blocks = stored(_blocks(_kept_pivots(classes)))
 
-    partnered = maybe_in(blocks, "rep")
-    sets = (
-        from_texts(docs.where(partnered(F.col("doc_id"))), ["doc_id"], "shingles binary, coordinates binary", _full_sets)
-        .withColumnRenamed("doc_id", "rep")
-        .where("length(shingles) > 0")
-    )
-    links = blocks.join(sets, "rep").groupBy("pivot", "i", "j").applyInPandas(_linked, "a long, b long")
+    links = blocks.join(_full_sets(docs, blocks), "rep").groupBy("pivot", "i", "j").applyInPandas(_linked, "a long, b long")
     groups = connected_components(links)
 
     component = F.coalesce("component", "rep", "doc_id")

@@ -9,12 +9,11 @@ exact steps must follow.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrine.llm.texts import mixed
@@ -55,7 +54,8 @@ def merged_sketch(parts: DataFrame) -> Sketch:
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[int, tuple[np.ndarray, np.ndarray]] = {}
         for batch in batches:
-            for block, once, twice in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in range(batch.num_rows):
+                block, once, twice = (c[row].as_py() for c in batch.columns)
                 a, b = (np.frombuffer(zlib.decompress(x), np.uint8) for x in (once, twice))
                 if block in blocks:
                     seen, again = blocks[block]
@@ -96,17 +96,3 @@ def sketch_of(hashes: DataFrame) -> Sketch:
         return counted(np.repeat(b.column(0).to_numpy().view(np.uint64), 2) for b in batches)
 
     return merged_sketch(hashes.mapInArrow(run, PARTS))
-
-
-def maybe_in(df: DataFrame, column: str) -> Callable[[Column], Column]:
-    """A condition that holds for every value in the column, and for few others.
-
-    It thins out rows ahead of a join; its size is fixed, however long the column is.
-    """
-    members = df.sparkSession.sparkContext.broadcast(sketch_of(df.select(F.xxhash64(column))))
-
-    @F.pandas_udf("boolean")
-    def found(hashes: pd.Series) -> pd.Series:
-        return pd.Series(members.value.repeated(hashes.to_numpy().view(np.uint64)))
-
-    return lambda value: found(F.xxhash64(value))
