@@ -88,6 +88,7 @@ state_centroids = _job(geography.state_centroids)
 state_sales = _job(geography.state_sales)
 monthly_state_sales = _job(geography.monthly_state_sales)
 daily_zip_sales = _job(geography.daily_zip_sales)
+stray_coordinate_audit = _job(audit.stray_coordinate_audit)
 referential_integrity_audit = _job(audit.referential_integrity_audit)
 
 # Customers
@@ -105,6 +106,7 @@ customer_repeat_interval = _job(customers.customer_repeat_interval)
 # Categories
 category_days_at_top = _job(categories.category_days_at_top)
 monthly_top_category = _job(categories.monthly_top_category)
+categories_bought_together = _job(categories.categories_bought_together)
 category_review_scores = _job(categories.category_review_scores)
 
 # Sales
@@ -117,6 +119,7 @@ quarterly_sales_corrected = _job(sales.quarterly_sales_corrected)
 quarterly_sales_by_year = _job(sales.quarterly_sales_by_year)
 payment_type_mix = _job(sales.payment_type_mix)
 payment_installment_mix = _job(sales.payment_installment_mix)
+order_payment_reconciliation = _job(sales.order_payment_reconciliation)
 sales_trend_line = _job(sales.sales_trend_line)
 sales_forecast = _job(sales.sales_forecast)
 
@@ -135,12 +138,14 @@ late_delivery_review_impact = _job(delivery.late_delivery_review_impact)
 daily_review_score = _job(reviews.daily_review_score)
 daily_score_distribution = _job(reviews.daily_score_distribution)
 average_rating = _job(reviews.average_rating)
+review_complaint_words = _job(reviews.review_complaint_words)
 review_answer_time = _job(reviews.review_answer_time)
 
 # Sellers
 seller_sales = _job(sellers.seller_sales)
 seller_monthly_top = _job(sellers.seller_monthly_top)
 seller_review_scores = _job(sellers.seller_review_scores)
+seller_handover_time = _job(sellers.seller_handover_time)
 approx_heavy_sellers = _job(sellers.approx_heavy_sellers)
 
 # Shipping

@@ -53,3 +53,30 @@ def referential_integrity_audit(t: Tables) -> DataFrame:
     """One row per link between tables with its orphan counts; matching is exact."""
     audits = [link_audit(*link) for link in _links(t)]
     return reduce(DataFrame.unionByName, audits).orderBy("link")
+
+
+def stray_coordinate_audit(t: Tables) -> DataFrame:
+    """Postcode prefixes whose mean position is moved by samples more than a degree off their median.
+
+    ``shift_degrees`` is the distance between the mean of all samples and the mean
+    without the stray ones, NULL when all are stray.
+    """
+    samples = t.geolocation.select(
+        F.col("geolocation_zip_code_prefix").alias("zip_code_prefix"),
+        F.col("geolocation_lat").alias("lat"),
+        F.col("geolocation_lng").alias("lng"),
+    )
+    middle = samples.groupBy("zip_code_prefix").agg(F.median("lat").alias("_lat"), F.median("lng").alias("_lng"))
+    stray = (F.abs(F.col("lat") - F.col("_lat")) > 1) | (F.abs(F.col("lng") - F.col("_lng")) > 1)
+    moved = [F.pow(F.avg(c) - F.avg(F.when(~stray, F.col(c))), 2) for c in ("lat", "lng")]
+    return (
+        samples.join(middle, "zip_code_prefix")
+        .groupBy("zip_code_prefix")
+        .agg(
+            F.count(F.lit(1)).alias("samples"),
+            F.count_if(stray).alias("stray_samples"),
+            F.sqrt(moved[0] + moved[1]).alias("shift_degrees"),
+        )
+        .where("stray_samples > 0")
+        .orderBy("zip_code_prefix")
+    )

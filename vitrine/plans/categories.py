@@ -103,3 +103,29 @@ def category_review_scores(t: Tables) -> DataFrame:
         .select("product_category", "reviews", half_up_ratio(F.col("_sum"), F.col("reviews")).alias("avg_score"))
         .orderBy("avg_score", "product_category")
     )
+
+
+def categories_bought_together(t: Tables) -> DataFrame:
+    """Pairs of categories found in one order, and how much more often than by chance (``lift``).
+
+    Each order's distinct categories, a handful, are paired in place, so no join
+    of items with items is needed.
+    """
+    known = item_categories(t).where(F.col("category").isNotNull() & F.col("order_id").isNotNull())
+    baskets = known.groupBy("order_id").agg(F.collect_set("category").alias("basket"))
+    orders = baskets.agg(F.count(F.lit(1))).scalar()
+    each = baskets.select(F.explode("basket").alias("category")).groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        baskets.select(F.explode("basket").alias("category_a"), "basket")
+        .select("category_a", F.explode(F.filter("basket", lambda c: c > F.col("category_a"))).alias("category_b"))
+        .groupBy("category_a", "category_b")
+        .agg(F.count(F.lit(1)).alias("orders_together"))
+    )
+    a = each.select(F.col("category").alias("category_a"), F.col("n").alias("orders_a"))
+    b = each.select(F.col("category").alias("category_b"), F.col("n").alias("orders_b"))
+    lift = F.col("orders_together") * orders.cast("double") / (F.col("orders_a") * F.col("orders_b"))
+    return (
+        pairs.join(a, "category_a").join(b, "category_b")
+        .select("category_a", "category_b", "orders_together", "orders_a", "orders_b", lift.alias("lift"))
+        .orderBy("category_a", "category_b")
+    )

@@ -227,3 +227,26 @@ def sales_forecast(t: Tables, horizon_days: int = 30) -> DataFrame:
         .withColumn("forecast_revenue", F.col("trend") + F.col("weekday_effect"))
         .orderBy("day")
     )
+
+
+def order_payment_reconciliation(t: Tables) -> DataFrame:
+    """Orders whose payments differ from their item prices plus freight.
+
+    Exactly repeated item and payment rows count once.  An order without items
+    or without payments has a NULL total, which counts as nothing.
+    """
+    items = t.items.distinct().groupBy("order_id").agg(
+        money(F.sum(F.col("price") + F.col("freight_value"))).alias("items_total")
+    )
+    paid = t.payments.distinct().groupBy("order_id").agg(money(F.sum("payment_value")).alias("paid_total"))
+    status = t.orders.groupBy("order_id").agg(F.min("order_status").alias("order_status"))
+    nothing = F.lit(0).cast("decimal(28,2)")
+    difference = money(F.coalesce("paid_total", nothing) - F.coalesce("items_total", nothing))
+    return (
+        items.join(paid, "order_id", "full")
+        .where(F.col("order_id").isNotNull())
+        .withColumn("difference", difference)
+        .where(F.col("difference") != 0)
+        .join(status, "order_id", "left")
+        .select("order_id", "order_status", "items_total", "paid_total", "difference")
+    )

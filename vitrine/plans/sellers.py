@@ -7,7 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.functions.columns import month_string
+from vitrine.functions.columns import days_between, month_string
 from vitrine.functions.numeric import half_up_ratio, money
 from vitrine.operators.heavy_hitters import frequent_values
 from vitrine.sources.tables import Tables
@@ -97,3 +97,24 @@ def approx_heavy_sellers(t: Tables, support: float = 0.01, error: float = 0.005)
         .select(F.col("value").alias("seller_id"), F.col("estimate").alias("item_rows"))
         .orderBy(F.col("item_rows").desc(), "seller_id")
     )
+
+
+def seller_handover_time(t: Tables) -> DataFrame:
+    """Dispatch speed per seller state: days from purchase to carrier, and the share handed over late.
+
+    A shipment is one order and seller.  It is late if it reached the carrier
+    after the earliest shipping limit of its items.
+    """
+    carrier = F.col("order_delivered_carrier_date")
+    handed = t.orders.where(carrier.isNotNull()).select(
+        "order_id", carrier, days_between("order_delivered_carrier_date", "order_purchase_timestamp").alias("_days")
+    )
+    shipments = t.items.groupBy("order_id", "seller_id").agg(F.min("shipping_limit_date").alias("_limit"))
+    rows = shipments.join(handed, "order_id").join(t.sellers.select("seller_id", "seller_state"), "seller_id", "left")
+    states = rows.groupBy("seller_state").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.median("_days").alias("median_days"),
+        F.count_if(carrier > F.col("_limit")).alias("late_shipments"),
+    )
+    share = half_up_ratio(F.col("late_shipments"), F.col("shipments"))
+    return states.withColumn("late_share", share).orderBy("seller_state")
