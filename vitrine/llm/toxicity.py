@@ -102,14 +102,14 @@ def _complete() -> np.ndarray:
     return (numbers >> 15 > 0) & (numbers >> 10 & 31 > 0) & (numbers >> 5 & 31 > 0) & (numbers & 31 > 0)
 
 
-def _landmarks(texts: list[str], toxic: np.ndarray) -> list[str]:
-    """Half the words most typical of toxic documents, half the most frequent of the others."""
+def _landmarks(texts: list[str], toxic: np.ndarray) -> tuple[list[str], int]:
+    """Words typical of toxic documents, then the most frequent others; and how many are typical."""
     bad, good = Counter(), Counter()
     for text, label in zip(texts, toxic):
         (bad if label else good).update({w.lower() for w in _WORD.findall(text) if len(w) >= ORDER})
-    typical = sorted(bad, key=lambda w: (good[w] - bad[w] if bad[w] > 3 * good[w] else 0, w))
-    chosen = typical[: LANDMARKS // 2]
-    return chosen + [w for w, _ in sorted(good.items(), key=lambda x: (-x[1], x[0])) if w not in set(chosen)][: LANDMARKS // 2]
+    typical = sorted((w for w in bad if bad[w] > 3 * good[w]), key=lambda w: (good[w] - bad[w], w))[: LANDMARKS // 2]
+    others = sorted(good.keys() - set(typical), key=lambda w: (-good[w], w))[: LANDMARKS // 2]
+    return typical + others, len(typical)
 
 
 def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -135,7 +135,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros(1 << 20, np.float32), 0.0, 0.0, 6.0 if toxic.any() else -6.0)
     complete = _complete()
-    landmarks = _landmarks(texts, toxic)
+    landmarks, typical = _landmarks(texts, toxic)
     codes, first, owner = _phrases(landmarks)
     table = np.zeros((1 << 20,), np.int32)
     parts = [(s, owner[np.searchsorted(first, np.arange(len(s)), side="right") - 1], d) for s, d in _subsequences(codes)]
@@ -155,7 +155,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     begin = np.flatnonzero(np.diff(owner, prepend=-1))
     bad = toxic[owner] > 0
     weights = np.zeros(1 << 20, np.float32)
-    weights[used] = profile[1:, : len(landmarks) // 2].sum(axis=1)
+    weights[used] = profile[1:, :typical].sum(axis=1)
     w = np.zeros(len(landmarks) + 1)
     ordinary = np.random.default_rng(0).random(len(first)) < ORDINARY_PHRASES / len(first)
     against = ordinary & ~bad
