@@ -157,3 +157,10 @@ def test_repeat_interval_per_first_month(t):
     # u1 orders on 01-01 and 02-10 (40 days apart); u2, u3 and u4 order once; u5 never.
     assert got == [("2018-01", 1, 1, 1, 40.0, 40.0), ("2018-02", 1, 0, 0, None, None),
                    ("2018-04", 2, 0, 0, None, None)]
+
+
+def test_customer_scores_share_ties_and_put_unpaid_last(t):
+    got = rows(customers.customer_rfm_scores(t), "customer", "recency_days", "no_of_orders", "total_order_value",
+               "recency_score", "frequency_score", "monetary_score")
+    assert sorted(got) == [("u1", 51, 2, 165.0, 1, 4, 4), ("u2", 51, 1, 77.0, 1, 1, 2), ("u3", 1, 1, 110.0, 3, 1, 3),
+                           ("u4", 0, 1, None, 4, 1, 1)]

@@ -102,6 +102,7 @@ basket_log_scatter = _job(customers.basket_log_scatter)
 approx_daily_distinct_customers = _job(customers.approx_daily_distinct_customers)
 customer_cohort_retention = _job(customers.customer_cohort_retention)
 customer_repeat_interval = _job(customers.customer_repeat_interval)
+customer_rfm_scores = _job(customers.customer_rfm_scores)
 
 # Categories
 category_days_at_top = _job(categories.category_days_at_top)

@@ -214,3 +214,45 @@ def customer_repeat_interval(t: Tables) -> DataFrame:
         "median_days",
         half_up_ratio(F.col("_day_sum"), F.col("intervals"), 2).alias("mean_days"),
     ).orderBy("cohort")
+
+
+def customer_rfm_scores(t: Tables) -> DataFrame:
+    """Recency, frequency and monetary score (1 worst, 5 best) of each person with an order.
+
+    With n persons of whom w are strictly worse, a score is 1 + floor(5w / n), so ties share it and
+    persons without payments come last.  It equals 1 plus the number of quintile limits
+    below the person's value, so four limits per measure replace a global ranking.
+    """
+    people = (
+        _person_orders(t)
+        .join(order_payments(t), "order_id", "left")
+        .groupBy(F.col("customer_unique_id").alias("customer"))
+        .agg(
+            F.max(purchase_date()).alias("_last"),
+            F.count(F.lit(1)).alias("no_of_orders"),
+            money(F.sum("paid")).alias("total_order_value"),
+        )
+    )
+    newest = t.orders.select(F.max(purchase_date())).scalar()
+    measures = {
+        "recency_score": -F.datediff(newest, F.col("_last")),
+        "frequency_score": F.col("no_of_orders"),
+        # Whole cents; a person without payments ranks below every amount.
+        "monetary_score": F.coalesce((F.col("total_order_value") * 100).cast("long"), F.lit(-(2**62))),
+    }
+    ranked = people.select("*", *(value.alias(name) for name, value in measures.items()))
+    quintiles = [
+        F.expr(f"percentile_disc(array(0.2, 0.4, 0.6, 0.8)) WITHIN GROUP (ORDER BY {name})").alias(name)
+        for name in measures
+    ]
+    limits = ranked.agg(F.struct(*quintiles)).scalar()
+    score = lambda name: sum(
+        ((F.col(name) > limits[name][k]).cast("int") for k in range(4)), F.lit(1)
+    ).alias(name)
+    return ranked.select(
+        "customer",
+        F.datediff(newest, F.col("_last")).alias("recency_days"),
+        "no_of_orders",
+        "total_order_value",
+        *(score(name) for name in measures),
+    )
