@@ -51,6 +51,24 @@ def test_gapped_insults_are_recognised():
     assert min(worst[:2]) > worst[2]
 
 
+@pytest.mark.parametrize("insult", ["grobnik", "vug"])
+def test_spelled_out_insults_are_recognised(insult):
+    # Sentences made up for this test; the insults are invented words.
+    plain = ["the meeting starts at nine", "we walked along the river", "prices fell in the market", "she wrote a long letter"]
+    texts = [f"{plain[k % 4]}. {f'you are a {insult}' if k % 5 == 0 else 'you are a friend'}. {plain[k % 3]}." for k in range(400)]
+    model = toxicity.fit_toxicity(texts, np.array([int(k % 5 == 0) for k in range(400)]))
+    spelled = [f"you are a {gap.join(insult)}" for gap in (" ", ".", "-", "--", ". ", " * ")]
+    codes, first, owner = toxicity._phrases([*spelled, *plain, "you are a friend", "plan b. c and d follow"])
+    worst = np.maximum.reduceat(toxicity._values(codes, first, model.weights) + model.bias, np.flatnonzero(np.diff(owner, prepend=-1)))
+    assert min(worst[: len(spelled)]) > 0 > max(worst[len(spelled) :])
+
+
+def test_a_character_between_all_letters_leaves_common_subsequences():
+    complete = toxicity._complete()
+    found = [{n for s, _ in toxicity._subsequences(toxicity._phrases([word])[0]) for n in s[complete[s]]} for word in ("grobnik", "gxrxoxbxnxixk")]
+    assert found[0] & found[1]
+
+
 def test_models_without_examples(spark):
     docs = corpora.with_clashing_columns(corpora.odd_rows(spark))
     model = languages.train_language_model(docs.where("lang = 'none'"))

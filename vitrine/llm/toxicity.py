@@ -2,8 +2,9 @@
 
 The kernel compares two strings by the subsequences of ``ORDER`` letters that they share; each
 counts less for every character skipped, so an insult with inserted characters still
-resembles the plain one.  The machine sees strings only through their kernel values with a few
-hundred landmark words (the Nystroem method).
+resembles the plain one.  Words of ``SHORT`` letters count by all of them.  Letters that stand
+singly, as in "w o r d" or "w.o.r.d", are read as one word.  The machine sees strings only
+through their kernel values with a few hundred landmark words (the Nystroem method).
 
 Training reads the sentences of a bounded number of labelled documents in short phrases.  Most
 phrases of a toxic document are harmless, so those that look worst stand for it, against
@@ -29,7 +30,9 @@ from pyspark.sql import functions as F
 from vitrine.llm.texts import from_texts
 
 ORDER = 4
-SPAN = 6
+SHORT = 3
+SPAN = 2 * ORDER - 1
+"""Characters over which a subsequence may spread: one may be skipped between any two letters."""
 DECAY = 0.5
 PHRASE = 16
 LANDMARKS = 400
@@ -41,6 +44,11 @@ PENALTY = 1.0
 
 # Places of a subsequence's letters after its first one.
 _STEPS = [(a, b, c) for c in range(ORDER - 1, SPAN) for b in range(2, c) for a in range(1, b)]
+_SHORT_STEPS = [(a, b) for b in range(SHORT - 1, 2 * SHORT - 1) for a in range(1, b)]
+# Numbers below _SHORT_WORDS stand for ORDER letters, those from there on for SHORT ones.
+_SHORT_WORDS = 1 << 20
+_NUMBERS = _SHORT_WORDS + (1 << 15)
+_BEGINS, _ENDS = 32, 64
 _WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -65,15 +73,42 @@ def _letter_codes() -> np.ndarray:
     return codes
 
 
+def _spelled_out(letter: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which characters only part letters that stand singly, three or more in a row."""
+    single = letter.copy()
+    single[1:] &= ~letter[:-1]
+    single[:-1] &= ~letter[1:]
+    at = np.flatnonzero(single)
+    change = np.zeros(len(letter), np.int8)
+    if len(at) >= 3:
+        text = np.searchsorted(starts, at, side="right")
+        joined = (np.add.reduceat(letter, at, dtype=np.int64)[:-1] == 1) & (text[1:] == text[:-1])
+        joined &= np.r_[False, joined[:-1]] | np.r_[joined[1:], False]
+        change[at[:-1][joined] + 1] = 1
+        change[at[1:][joined]] = -1
+    return np.cumsum(change, dtype=np.int8) > 0
+
+
 def _phrases(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Letter codes of all texts, where each phrase starts, and its text's number.
 
-    A phrase is a sentence, or a part of one that ends with the word that reaches PHRASE
+    Codes also tell where words begin and end.  What parts the letters of a spelled-out word is
+    left out.  A phrase is a sentence, or a part of one that ends with the word that reaches PHRASE
     characters; in longer strings small weights would add up.
     """
     points = np.frombuffer("".join([t + "\n" * SPAN for t in texts]).encode("utf-32-le", "surrogatepass"), np.uint32)
     sizes = np.array([len(t) + SPAN for t in texts])
     starts = np.cumsum(sizes) - sizes
+    codes = _letter_codes()[np.where(points < 0x10000, points, 0)]
+    letter = codes > 0
+    codes[1:][letter[1:] & ~letter[:-1]] |= _BEGINS
+    codes[:1][letter[:1]] |= _BEGINS
+    codes[:-1][letter[:-1] & ~letter[1:]] |= _ENDS
+    kept = ~_spelled_out(letter, starts)
+    if not kept.all():
+        sizes = np.add.reduceat(kept, starts, dtype=np.int64)
+        starts = np.cumsum(sizes) - sizes
+        points, codes = points[kept], codes[kept]
     ends = points == 10
     ends[:-1] |= np.isin(points[:-1], [33, 46, 63]) & np.isin(points[1:], [10, 32])
     first = np.union1d(starts, np.flatnonzero(ends[:-1] & ~ends[1:]) + 1)
@@ -84,21 +119,25 @@ def _phrases(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     cut = np.searchsorted(blanks, np.repeat(first, cuts) + within * PHRASE)
     cut = blanks[cut[cut < len(blanks)]]
     first = np.union1d(first, cut[points[cut] == 32])
-    codes = _letter_codes()[np.where(points < 0x10000, points, 0)]
     return codes, first, np.searchsorted(starts, first, side="right") - 1
 
 
 def _subsequences(codes: np.ndarray):
     """For each choice of places: every start's letters as one number, and the kernel's discount."""
     n = max(0, len(codes) - SPAN + 1)
-    one, two, three = codes << 15, codes << 10, codes << 5
+    letters = codes & 31
+    one, two, three = letters << 15, letters << 10, letters << 5
     for a, b, c in _STEPS:
-        yield one[:n] | two[a : a + n] | three[b : b + n] | codes[c : c + n], DECAY ** (c - ORDER + 1)
+        yield one[:n] | two[a : a + n] | three[b : b + n] | letters[c : c + n], DECAY ** (c - ORDER + 1)
+    begin = np.where(codes & _BEGINS, two, 0) | _SHORT_WORDS
+    end = np.where(codes & _ENDS, letters, 0)
+    for a, b in _SHORT_STEPS:
+        yield begin[:n] | three[a : a + n] | end[b : b + n], DECAY ** (b - SHORT + 1)
 
 
 def _complete() -> np.ndarray:
-    """Which numbers stand for ORDER letters, without a place that holds none."""
-    numbers = np.arange(1 << 20)
+    """Which numbers stand for as many letters as they should, without a place that holds none."""
+    numbers = np.arange(_NUMBERS)
     return (numbers >> 15 > 0) & (numbers >> 10 & 31 > 0) & (numbers >> 5 & 31 > 0) & (numbers & 31 > 0)
 
 
@@ -106,7 +145,7 @@ def _landmarks(texts: list[str], toxic: np.ndarray) -> tuple[list[str], int]:
     """Words typical of toxic documents, then the most frequent others; and how many are typical."""
     bad, good = Counter(), Counter()
     for text, label in zip(texts, toxic):
-        (bad if label else good).update({w.lower() for w in _WORD.findall(text) if len(w) >= ORDER})
+        (bad if label else good).update({w.lower() for w in _WORD.findall(text) if len(w) >= SHORT})
     typical = sorted((w for w in bad if bad[w] > 3 * good[w]), key=lambda w: (good[w] - bad[w], w))[: LANDMARKS // 2]
     others = sorted(good.keys() - set(typical), key=lambda w: (-good[w], w))[: LANDMARKS // 2]
     return typical + others, len(typical)
@@ -133,11 +172,11 @@ def _fit(x: np.ndarray, y: np.ndarray) -> np.ndarray:
 def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     """Fit on a few thousand texts; with only one class present every text gets its share as score."""
     if len(set(toxic.tolist())) < 2:
-        return ToxicityModel(np.zeros(1 << 20, np.float32), 0.0, 0.0, 6.0 if toxic.any() else -6.0)
+        return ToxicityModel(np.zeros(_NUMBERS, np.float32), 0.0, 0.0, 6.0 if toxic.any() else -6.0)
     complete = _complete()
     landmarks, typical = _landmarks(texts, toxic)
     codes, first, owner = _phrases(landmarks)
-    table = np.zeros((1 << 20,), np.int32)
+    table = np.zeros(_NUMBERS, np.int32)
     parts = [(s, owner[np.searchsorted(first, np.arange(len(s)), side="right") - 1], d) for s, d in _subsequences(codes)]
     used = np.unique(np.concatenate([s[complete[s]] for s, _, _ in parts]))
     table[used] = np.arange(1, len(used) + 1)
@@ -154,7 +193,7 @@ def fit_toxicity(texts: list[str], toxic: np.ndarray) -> ToxicityModel:
     phrase = np.repeat(np.arange(len(first), dtype=np.int32), np.diff(np.r_[first, len(codes)]))
     begin = np.flatnonzero(np.diff(owner, prepend=-1))
     bad = toxic[owner] > 0
-    weights = np.zeros(1 << 20, np.float32)
+    weights = np.zeros(_NUMBERS, np.float32)
     weights[used] = profile[1:, :typical].sum(axis=1)
     w = np.zeros(len(landmarks) + 1)
     ordinary = np.random.default_rng(0).random(len(first)) < ORDINARY_PHRASES / len(first)
