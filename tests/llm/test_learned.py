@@ -27,6 +27,15 @@ def test_languages_of_held_out_documents(spark):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_rare_languages_are_learned_from_all_their_documents(spark):
+    frequent = spark.range(3_000).selectExpr("concat('the river runs past house ', id) as text", "'en' as lang")
+    rare = spark.createDataFrame([(f"põhjamaa jõgi voolab {k}", "et") for k in range(3)], "text string, lang string")
+    model = languages.train_language_model(frequent.union(rare), documents=30)
+    assert model.languages == ["en", "et"]
+    found = languages.identify_languages(rare.union(frequent.limit(3)), model)
+    assert found.where("lang != lang_pred").count() == 0
+
+
 def test_toxicity_of_held_out_documents(spark):
     root = sf_dir("sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet").where("toxic is not null").select("doc_id", "toxic")

@@ -19,6 +19,7 @@ from vitrine.llm.texts import from_texts, pieces
 BUCKETS = 1 << 16
 ORDERS = (1, 2, 3)
 TRAINING_DOCUMENTS = 20_000
+"""Labelled documents of each language that training reads, chosen by a hash of their text."""
 UNKNOWN = "und"
 
 
@@ -53,12 +54,15 @@ def hashed_grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 def train_language_model(labelled: DataFrame, documents: int = TRAINING_DOCUMENTS) -> LanguageModel:
     """Fit on rows that have ``text`` and ``lang``; rows that lack either are left out.
 
-    At most about ``documents`` rows, spread evenly by a hash of their text, are read for
-    training.  Without any labelled row the model knows no language.
+    At most about ``documents`` rows of each language, spread evenly by a hash of their text, are
+    read for training, and all rows of a rarer one.  Without any labelled row the model knows no
+    language.
     """
     labelled = labelled.where("text is not null and lang is not null").select("text", "lang")
-    share = min(1.0, documents / max(1, labelled.count()))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < round(share * 1_000_000))
+    share = F.when(F.lit(False), 0)
+    for lang, n in labelled.groupBy("lang").count().where(F.col("count") > documents).collect():
+        share = share.when(F.col("lang") == lang, max(1, round(documents / n * 1_000_000)))
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share.otherwise(1_000_000))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, np.ndarray] = {}
