@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,11 @@ CLASHING += ["rep", "node", "component", "component_id", "kept", "n_shingles", "
 CLASHING += ["_id", "_hash", "_doc", "_dropped", "_removed", "_number", "_place", "_range", "_n", "_before", "_failing"]
 
 
+def sf_dir(scale: str) -> str:
+    """The folder of the given tables of one size."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def words(rng: random.Random, n: int) -> str:
     return " ".join(rng.choice(VOCABULARY) + str(rng.randrange(30)) for _ in range(n))
 

@@ -6,7 +6,7 @@ import corpora
 import corpus_pipeline
 import numpy as np
 import pytest
-from conftest import sf_dir
+from corpora import sf_dir
 from pyspark.sql import functions as F
 
 from vitrine.llm import jobs, languages, toxicity

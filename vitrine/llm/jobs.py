@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrine.llm import byte_bpe, contamination, languages, lines, near_duplicates, passages, quality, secrets, sharding, toxicity
+from vitrine.llm import byte_bpe, contamination, languages, lines, near_duplicates, passages, quality, secrets, sharding, toxicity, word_bpe
 
 SHARDS = 24
 
@@ -86,6 +86,13 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), "decoded_sha256")
 
 
+def word_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids with word ends, and of what they decode to."""
+    encoded = word_bpe.encode_documents(_table(spark, root, "documents").select("doc_id", "text"))
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), " ")
+    return encoded.select("doc_id", "n_tokens", F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_duplicates_of_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, and whether it is the one kept."""
     return near_duplicates.near_duplicate_groups(_table(spark, root, "documents"))
