@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 import numpy as np
 
-from conftest import DATA_DIR
+from folders import DATA_DIR
 from oracle import duckdb_frame
 from vitrine import jobs
 from vitrine.reference_sql import reference_sql

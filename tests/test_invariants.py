@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from conftest import DATA_DIR
+from folders import DATA_DIR
 from vitrine import load_tables
 from vitrine.plans import customers, geography, sales, shipping
 from vitrine.sources.tables import Tables

@@ -2,7 +2,7 @@
 
 import duckdb
 import pytest
-from conftest import DATA_DIR
+from folders import DATA_DIR
 
 from vitrine import jobs
 

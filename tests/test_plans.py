@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import DATA_DIR
+from folders import DATA_DIR
 from vitrine import jobs
 from vitrine.reference_sql import available
 
