@@ -69,6 +69,7 @@ def test_lines_go_and_come_back_as_documents_are_inserted_and_deleted(spark):
     both = lines.insert_documents(first, docs.where("doc_id % 2 = 1 or doc_id < 20"))
     want = _without_shared_lines(pairs)
     assert _line_results(both, docs) == want
+    assert {r.doc_id: r.n_dropped for r in lines.remove_shared_lines(both, docs, indexed=True).collect()} == {d: x[2] for d, x in want.items()}
     assert sum(x[2] for x in want.values()) > 20
 
     gone = [len(texts), 20, 21, 22, 23]
@@ -79,16 +80,35 @@ def test_lines_go_and_come_back_as_documents_are_inserted_and_deleted(spark):
     assert want[len(texts) - 1][2] == 0  # two documents are too few to share a line
 
 
+def test_a_saved_index_goes_on_in_a_later_session(spark, scratch):
+    texts = [f"a line that several texts have\n{k} a line of its own {k}" for k in range(6)]
+    texts += [f"another line, the number {k % 50} of them" for k in range(1_000)]
+    docs = corpora.documents(spark, texts)
+    lines.save_index(lines.insert_documents(lines.empty_index(spark), docs.where("doc_id in (1, 2) or doc_id > 500")), f"{scratch}/first")
+    later = spark.newSession()
+    rest = docs.where("doc_id between 3 and 500")
+    lines.save_index(lines.insert_documents(lines.load_index(later, f"{scratch}/first"), rest), f"{scratch}/all")
+    pairs = [(k + 1, t) for k, t in enumerate(texts)]
+    assert _line_results(lines.load_index(spark, f"{scratch}/all"), docs) == _without_shared_lines(pairs)
+    gone = later.range(3, 7).withColumnRenamed("id", "doc_id")
+    fewer = lines.delete_documents(lines.load_index(later, f"{scratch}/all"), gone)
+    left = [p for p in pairs if not 3 <= p[0] < 7]
+    assert _line_results(fewer, docs.where("doc_id not between 3 and 6")) == _without_shared_lines(left)
+
+
 def test_cuckoo_filter_has_no_false_negatives_and_forgets():
     rng = random.Random(1)
     keys = [rng.randbytes(16) for _ in range(40_000)]
-    known = lines.CuckooFilter()
+    known = lines.CuckooFilter(len(keys))
     known.add(keys)
-    assert len(known.tables) > 1 and known.contains(keys).all()
+    assert known.contains(keys).all() and known.table.size < 8 * len(keys)
     others = [rng.randbytes(16) for _ in range(5_000)]
     assert known.contains(others).mean() < 0.02
     known.remove(keys[:20_000])
     assert known.contains(keys[20_000:]).all() and known.contains(keys[:20_000]).mean() < 0.02
+    small = lines.CuckooFilter(10)
+    small.add(keys)
+    assert small.contains(others).all()  # too full to tell, so it denies nothing
 
 
 def _shingles(text: str | None) -> frozenset:
@@ -148,6 +168,32 @@ def test_a_group_larger_than_a_block_stays_whole(spark):
     assert [r.component_id for r in found.select("component_id").distinct().collect()] == [1]
 
 
+def test_rows_sent_grow_with_the_number_of_near_copies(spark):
+    sent = []
+    for n in (1_000, 10_000):
+        members = spark.range(1, n + 1).selectExpr("id as rep", "1L as pivot", "1L as weight")
+        # All but ten classes are joined to the first one by then.
+        groups = spark.range(1, n - 9).selectExpr("id as node", "1L as component")
+        sent.append((near_duplicates._first_blocks(members).count(), near_duplicates._later_blocks(members, groups).count()))
+    assert all(9 < many / few < 11 for few, many in zip(*sent)) and sum(sent[1]) < 2.2 * 10_000
+
+
+@pytest.mark.parametrize("long", [near_duplicates.LONG, 20])
+def test_chains_longer_than_a_block_are_those_of_all_pairs(spark, monkeypatch, long):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 6)
+    monkeypatch.setattr(near_duplicates, "LONG", long)
+    rng = random.Random(10)
+    texts = []
+    for _ in range(3):
+        base = corpora.words(rng, 80)
+        texts += [_edited(rng, base, k % 6) for k in range(40)]
+        for _ in range(30):
+            texts.append(base := _edited(rng, base, 2))
+    rng.shuffle(texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates.near_duplicate_groups(corpora.documents(spark, texts)).collect()}
+    assert got == _groups([(k + 1, t) for k, t in enumerate(texts)])
+
+
 def test_groups_in_more_text_than_is_read_at_once(spark):
     rng = random.Random(9)
     texts = [corpora.words(rng, 4_000) for _ in range(40)]

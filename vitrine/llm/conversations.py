@@ -17,6 +17,7 @@ may come before and after it, and the cheapest chain of segments is chosen from
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import sha256
 
 import pandas as pd
@@ -94,6 +95,7 @@ class EditSearch:
         return False
 
 
+@lru_cache(maxsize=100_000)
 def _options(initials: str, faults: str, whole: bool) -> list[dict]:
     """The cheapest edits of a segment: of a whole conversation, or between any roles before and after it."""
     if whole:

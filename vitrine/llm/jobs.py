@@ -70,7 +70,7 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines per document, how many go because many documents share them, and a digest of the rest."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     index = lines.insert_documents(lines.empty_index(spark), docs)
-    kept = lines.remove_shared_lines(index, docs)
+    kept = lines.remove_shared_lines(index, docs, indexed=True)
     return kept.select("doc_id", "n_lines", "n_dropped", _sha256(F.col("text")).alias("kept_sha256"))
 
 

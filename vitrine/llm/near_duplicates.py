@@ -11,10 +11,13 @@ of ``SIMILARITY`` or more; linked documents form groups.  Steps:
 3. The smallest member of a posting is its pivot.  Linked classes have the same pivot in every
    posting they share.  So each class keeps only the prefix of its most frequent pivots that
    leaves out fewer than half of ``MATCHES`` coordinates, and still meets all its partners.
-4. The classes of a pivot are compared with one another in blocks of bounded size, first by
-   matching coordinates, then by their full shingle sets.  A block hands on only the links
-   that join parts not joined yet, never all pairs.
-5. Connected components of these links are the groups.
+4. The classes of a pivot are compared in blocks of bounded size, first by matching coordinates,
+   then by their full shingle sets.  Each block also has the smallest class of all, its centre.
+   A block hands on only the links that join parts not joined yet, never all pairs.
+5. If a pivot needs several blocks, classes that are not joined to its centre by then are
+   compared with all others of the pivot.  Near copies of one text are joined already, so the rows sent
+   grow in proportion to their number, not with its square.
+6. Connected components of these links are the groups.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
@@ -34,6 +37,8 @@ SIMILARITY = 0.75
 COORDINATES = 48
 MATCHES = 20
 BLOCK = 256
+"""Classes compared with one another in a task; a long text counts as one more for each LONG shingles."""
+LONG = 16_384
 
 _SEEDS = mixed(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 
@@ -80,34 +85,40 @@ def _signatures(piece: pa.RecordBatch) -> list:
 
 
 def _kept_pivots(classes: DataFrame) -> DataFrame:
-    """Pivots under which a class can meet all its partners: ``rep``, ``pivot``."""
-    postings = classes.select("rep", F.explode("signature").alias("posting"))
+    """Pivots under which a class can meet all its partners: ``rep``, ``pivot``, ``weight``."""
+    postings = classes.select("rep", F.expr(f"1 + n_shingles div {LONG}").alias("weight"), F.explode("signature").alias("posting"))
     pivots = postings.groupBy("posting").agg(F.min("rep").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-    counted = postings.join(pivots, "posting").groupBy("rep", "pivot").agg(F.count("*").alias("n"))
+    counted = postings.join(pivots, "posting").groupBy("rep", "pivot").agg(F.count("*").alias("n"), F.first("weight").alias("weight"))
     by_rep = Window.partitionBy("rep")
     before = by_rep.orderBy(F.desc("n"), "pivot").rowsBetween(Window.unboundedPreceding, -1)
     return (
         counted.withColumn("shared", F.sum("n").over(by_rep))
         .withColumn("covered", F.coalesce(F.sum("n").over(before), F.lit(0)))
         .where((F.col("shared") >= MATCHES) & (F.col("shared") - F.col("covered") >= MATCHES // 2))
-        .select("rep", "pivot")
+        .select("rep", "pivot", "weight")
     )
 
 
-def _blocks(members: DataFrame) -> DataFrame:
-    """Deal the classes of each pivot out to pairs of blocks: ``pivot``, ``i``, ``j``, ``rep``.
+def _own(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("rep"), F.col(blocks)).cast("int")
+
+
+def _first_blocks(members: DataFrame) -> DataFrame:
+    """Deal the classes of each pivot out to blocks, the smallest class to all of them: ``pivot``, ``blocks``, ``i``, ``j``, ``rep``."""
+    sizes = members.groupBy("pivot").agg(F.count("*").alias("n"), F.ceil(F.sum("weight") / BLOCK).cast("int").alias("blocks"), F.min("rep").alias("centre")).where("n > 1")
+    places = F.when(F.col("rep") == F.col("centre"), F.expr("sequence(0, blocks - 1)")).otherwise(F.array(_own("blocks")))
+    return members.join(sizes, "pivot").select("pivot", "blocks", F.explode(places).alias("i"), F.lit(0).alias("j"), "rep")
 
-    A pivot with n classes has n/BLOCK blocks, and any two of its classes meet in one pair of
-    blocks, so that the largest group is spread over many tasks of equal size.
-    """
-    sizes = members.groupBy("pivot").agg(F.count("*").alias("n")).where("n > 1")
-    sizes = sizes.select("pivot", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
-    return (
-        members.join(sizes, "pivot")
-        .select("pivot", "rep", own.alias("own"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("other"))
-        .select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep")
-    )
+
+def _later_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Blocks in which classes that are not joined to their pivot's centre meet all others: ``pivot``, ``i``, ``j``, ``rep``."""
+    known = stored(members.join(groups, F.col("rep") == F.col("node"), "left").select("pivot", "rep", "weight", F.coalesce("component", "rep").alias("component")))
+    centres = known.groupBy("pivot").agg(F.min(F.struct("rep", "component")).alias("centre"), F.ceil(F.sum("weight") / BLOCK).cast("int").alias("blocks"))
+    apart = known.join(centres, "pivot").where("component <> centre.component").drop("centre")
+    counts = apart.groupBy("pivot").agg(F.first("blocks").alias("blocks"), F.ceil(F.sum("weight") / BLOCK).cast("int").alias("turns"))
+    meeting = apart.join(counts.select("pivot", "turns"), "pivot").select("pivot", _own("turns").alias("i"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("j"), "rep")
+    others = known.join(counts, "pivot").select("pivot", F.explode(F.expr("sequence(0, turns - 1)")).alias("i"), _own("blocks").alias("j"), "rep")
+    return meeting.union(others).distinct()
 
 
 def spanning_links(reps: list, coordinates: np.ndarray, sets: list[np.ndarray]) -> list[tuple]:
@@ -169,6 +180,11 @@ def _full_sets(docs: DataFrame, reps: DataFrame) -> DataFrame:
     return from_texts(named, ["rep"], "shingles binary, coordinates binary", compute, needs=["rep_hash"]).where("length(shingles) > 0")
 
 
+def _links(docs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Links that join all linked classes within each block (``pivot``, ``i``, ``j``): ``a``, ``b``."""
+    return blocks.join(_full_sets(docs, blocks), "rep").groupBy("pivot", "i", "j").applyInPandas(_linked, "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, ``component_id``, ``kept``.
 
@@ -181,10 +197,15 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     key = ["n_shingles", "print_a", "print_b"]
     named = prints.where("doc_id is not null and n_shingles > 0")
     classes = stored(named.groupBy(*key).agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")))
-    blocks = stored(_blocks(_kept_pivots(classes)))
-
-    links = blocks.join(_full_sets(docs, blocks), "rep").groupBy("pivot", "i", "j").applyInPandas(_linked, "a long, b long")
+    members = stored(_kept_pivots(classes))
+    first = stored(_first_blocks(members))
+    links = _links(docs, first.drop("blocks"))
     groups = connected_components(links)
+    large = first.where("blocks > 1").select("pivot").distinct()
+    if not large.isEmpty():
+        later = stored(_later_blocks(members.join(large, "pivot", "left_semi"), groups))
+        # Each group found so far is a star around its smallest class.
+        groups = connected_components(groups.selectExpr("node a", "component b").union(_links(docs, later)))
 
     component = F.coalesce("component", "rep", "doc_id")
     return (

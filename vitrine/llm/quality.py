@@ -5,6 +5,10 @@ against its host: the share of a host's documents that fail a rule is shrunk tow
 share usual among hosts, by a beta prior fitted to all hosts, so that a host with few documents is
 not judged by chance.  A host fails if a shrunk share exceeds ``HOST_LIMIT``; none of its documents
 is kept.
+
+The prior weighs as many documents as explain how alike the documents of one host are.  Shares of small
+hosts differ widely by chance alone, so this is measured by pairs: how often two documents of the same
+host both fail, compared with two documents of any hosts.
 """
 
 from __future__ import annotations
@@ -17,6 +21,8 @@ from pyspark.sql import functions as F
 from vitrine.llm.texts import Words, from_texts, stored
 
 HOST_LIMIT = 0.5
+LEAST_WEIGHT, MOST_WEIGHT = 4.0, 1e6
+"""Documents that the prior weighs at least, so that no single document condemns a host, and at most."""
 RULES = {
     "base": "n_words < 10 or 100 * n_repeat_words > 20 * n_words",
     "symbols": "10 * n_symbols > n_words",
@@ -73,18 +79,31 @@ def _measures(piece: pa.RecordBatch) -> list:
     ]
 
 
+def prior_weight(mean: float, both: float | None) -> float:
+    """How many documents a beta prior weighs, if a document fails with chance ``mean`` and two of one host with ``both``.
+
+    Without any host of two documents ``both`` is unknown, and all differences count as chance.
+    """
+    if both is None or not 0 < mean < 1:
+        return MOST_WEIGHT
+    alike = (both - mean**2) / (mean * (1 - mean))
+    return min(MOST_WEIGHT, max(LEAST_WEIGHT, 1 / alike - 1)) if alike > 0 else MOST_WEIGHT
+
+
 def failing_hosts(measured: DataFrame, host: str) -> DataFrame:
     """Hosts whose shrunk failure share exceeds HOST_LIMIT for any rule; one column, ``host``."""
     failures = [F.sum(F.expr(rule).cast("long")).alias(name) for name, rule in RULES.items()]
     hosts = stored(measured.groupBy(F.col(host).alias("host")).agg(F.count("*").alias("n"), *failures))
-    shares = {name: F.col(name) / F.col("n") for name in RULES}
-    usual = hosts.agg(*(f(s).alias(f"{k}_{name}") for name, s in shares.items() for k, f in (("mean", F.avg), ("variance", F.var_pop)))).first()
+    paired = F.when(F.col("n") > 1, F.col("n").cast("double"))
+    usual = hosts.agg(
+        *(F.avg(F.col(name) / F.col("n")).alias(f"all_{name}") for name in RULES),
+        *(F.avg(F.col(name) / paired).alias(f"mean_{name}") for name in RULES),
+        *(F.avg(F.col(name) / paired * (F.col(name) - 1) / (paired - 1)).alias(f"both_{name}") for name in RULES),
+    ).first()
     failed = F.lit(False)
     for name in RULES:
-        mean, variance = usual[f"mean_{name}"] or 0.0, usual[f"variance_{name}"] or 0.0
-        # The prior weighs as many documents as explain how much hosts differ; one at least.
-        weight = min(1e6, max(1.0, mean * (1 - mean) / variance - 1)) if variance else 1e6
-        failed |= (F.col(name) + mean * weight) / (F.col("n") + weight) > HOST_LIMIT
+        weight = prior_weight(usual[f"mean_{name}"] or 0.0, usual[f"both_{name}"])
+        failed |= (F.col(name) + (usual[f"all_{name}"] or 0.0) * weight) / (F.col("n") + weight) > HOST_LIMIT
     return hosts.where(failed).select("host")
 
 
