@@ -33,7 +33,7 @@ def readable_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataF
 def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents without lines that many of them share; the last document with such a line keeps it."""
     index = lines.insert_documents(lines.empty_index(spark), docs)
-    kept = lines.remove_shared_lines(index, docs).withColumn("n_chars", F.length("text").cast("long"))
+    kept = lines.remove_shared_lines(index, docs, indexed=True).withColumn("n_chars", F.length("text").cast("long"))
     return kept.select(*docs.columns)
 
 

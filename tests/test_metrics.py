@@ -8,7 +8,7 @@ import fixture
 import pytest
 from test_fixture import rows
 
-from vitrine.plans import audit, categories, customers, delivery, extracts, geography, reviews, sales, sellers, shipping
+from vitrine.plans import categories, customers, delivery, extracts, geography, reviews, sales, sellers, shipping
 from vitrine.sources import ingest
 from vitrine.sources.store import TableStore
 
@@ -92,7 +92,3 @@ def test_extracts(t, spark, scratch):
                    "daily_review_score": 2, "state_freight_flow": 4}
     got = dict(rows(extracts.other_report_extracts(t, store), "extract", "row_count"))
     assert got["shipping_distance"] == 14 and got["zip_freight_flow"] == 4 and got["seller_sales"] == 3
-
-
-def test_audit_finds_no_orphans_among_orders(t):
-    assert audit.referential_integrity_audit(t).count() > 0

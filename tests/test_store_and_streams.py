@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from datetime import datetime
 from decimal import Decimal
+from types import SimpleNamespace
 
 import fixture
 import pytest
@@ -161,6 +162,42 @@ def test_compaction_and_repeated_batches_keep_the_sums(spark, scratch):
                        ("u3", 1, None, 0)]
 
 
+@pytest.mark.parametrize("earlier", [False, True], ids=["new store", "new checkpoint"])
+def test_a_crash_before_the_run_is_named_loses_nothing(spark, scratch, earlier, monkeypatch):
+    store = TableStore(spark, scratch)
+    sums = streams.customer_value(store)
+    batch = lambda n: spark.createDataFrame([("u1", n, None, 0)], VALUES)
+    if earlier:
+        sums.add("old", batch(50), 0)
+    write = store.write
+
+    def crash(name, *args, **kwargs):
+        if name.endswith("/runs"):
+            raise RuntimeError("stopped")
+        return write(name, *args, **kwargs)
+
+    monkeypatch.setattr(store, "write", crash)
+    with pytest.raises(RuntimeError, match="stopped"):
+        sums.add("new", batch(1), 0)
+    monkeypatch.setattr(store, "write", write)
+    for batch_id, n in enumerate([1, 2]):
+        sums.add("new", batch(n), batch_id)
+        assert [(r.customer, r.no_of_orders) for r in sums.read().collect()] == [("u1", 1 + 2 * batch_id)]
+
+
+def test_a_cluster_needs_a_shared_folder():
+    session = lambda master, warehouse, folder=None: SimpleNamespace(
+        sparkContext=SimpleNamespace(master=master, getConf=lambda: {"spark.checkpoint.dir": folder} if folder else {}),
+        conf={"spark.sql.warehouse.dir": warehouse},
+    )
+    assert shared_root(session("local[4]", "file:/tmp/warehouse")) == "file:/tmp/warehouse"
+    assert shared_root(session("yarn", "hdfs://name/warehouse/")) == "hdfs://name/warehouse"
+    assert shared_root(session("yarn", "/local", "/mnt/shared")) == "/mnt/shared"
+    for warehouse in ("file:/home/warehouse", "/home/warehouse"):
+        with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+            shared_root(session("spark://host:7077", warehouse))
+
+
 def _forget_last_commit(checkpoint: str) -> None:
     """What a crash leaves behind that strikes after results were published: the batch counts as unfinished."""
     commits = os.path.join(checkpoint.removeprefix("file:"), "commits")

@@ -54,11 +54,12 @@ def frequent_values(df: DataFrame, col: str, k: int) -> DataFrame:
     """Misra-Gries estimates of at most ``k`` frequent values of ``col``: ``value``, ``estimate``, ``n``.
 
     ``n`` is the number of rows read, the same in every row.  Counters and the row
-    total travel through one aggregate, whose size is bounded by the counters of
-    all tasks, so the input is read once.
+    total come from the ``k + 2`` first rows of one ordering, which every task cuts
+    its own part to, so the input is read once and no task holds more counters.
     """
     summaries = df.select(F.col(col).cast("string").alias(col)).mapInPandas(_summaries(col, k), _SUMMARY_SCHEMA)
     merged = summaries.groupBy("value", "is_total").agg(F.sum("count").alias("c"))
+    merged = merged.orderBy(F.desc("is_total"), F.desc("c"), "value").limit(k + 2)
     counter = F.when(~F.col("is_total"), F.struct("c", "value"))
     one = merged.agg(
         F.sort_array(F.collect_list(counter), asc=False).alias("counters"),

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 
 from vitrine.plans import categories, customers, delivery, geography, reviews, sales, sellers, shipping
-from vitrine.sources.sinks import extract_row_count, read_extract, write_extract
+from vitrine.sources.sinks import read_extract, write_counted_extract, write_extract
 from vitrine.sources.store import TableStore
 from vitrine.sources.tables import Tables
 
@@ -56,9 +55,8 @@ def export_extract(t: Tables, store: TableStore) -> DataFrame:
 def write_extracts(t: Tables, store: TableStore, reports: dict[str, Report]) -> DataFrame:
     """Build the lookup once, write every report as CSV, and count the data rows written."""
     located = t.with_locations(materialize_locations(t, store))
-    paths = {name: write_extract(store, name, report(located)) for name, report in reports.items()}
-    counts = [extract_row_count(store.spark, name, path) for name, path in paths.items()]
-    return reduce(DataFrame.unionByName, counts).orderBy("extract")
+    counts = [(name, write_counted_extract(store, name, report(located))) for name, report in reports.items()]
+    return store.spark.createDataFrame(counts, "extract string, row_count long").orderBy("extract")
 
 
 def main_dashboard_extracts(t: Tables, store: TableStore) -> DataFrame:

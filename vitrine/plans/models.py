@@ -116,24 +116,30 @@ def _delivery_pipeline(numeric: list[str]) -> Pipeline:
     )
 
 
-def _better_features(train: DataFrame) -> list[str]:
-    """The feature set with the lower error on the last orders before the cut-off."""
+def _delivered_orders(t: Tables) -> DataFrame:
+    """Purchase features and delivery days of delivered orders, stored for several passes."""
+    labelled = _purchase_features(t).where(F.col("order_delivered_customer_date").isNotNull()).withColumn(
+        "label", days_between("order_delivered_customer_date", "order_purchase_timestamp")
+    )
+    return written_once(_filled(labelled, PURCHASE_NUMERIC).withColumn("label", F.col("label").cast("double")))
+
+
+def feature_set_errors(t: Tables) -> dict[str, float]:
+    """Mean absolute error of each feature set on the last orders before the cut-off, to choose one by."""
+    train = _delivered_orders(t).where(_before_cutoff())
     earlier, later = train.where(_before(VALIDATION_START)), train.where(~_before(VALIDATION_START))
-    if earlier.isEmpty() or later.isEmpty():
-        return PURCHASE_NUMERIC
     error = F.avg(F.abs(F.col("prediction") - F.col("label")))
-    scored = {k: _delivery_pipeline(f).fit(earlier).transform(later).agg(error).first()[0] for k, f in FEATURE_SETS.items()}
-    return FEATURE_SETS[min(scored, key=scored.get)]
+    return {k: _delivery_pipeline(f).fit(earlier).transform(later).agg(error).first()[0] for k, f in FEATURE_SETS.items()}
 
 
-def delivery_days_model(t: Tables) -> DataFrame:
-    """Predicted delivery days for orders purchased on or after the cut-off, trained on earlier ones."""
-    labelled = _purchase_features(t).where(F.col("order_delivered_customer_date").isNotNull()).withColumn(
-        "label", days_between("order_delivered_customer_date", "order_purchase_timestamp")
-    )
-    data = written_once(_filled(labelled, PURCHASE_NUMERIC).withColumn("label", F.col("label").cast("double")))
+def delivery_days_model(t: Tables, features: str = "place") -> DataFrame:
+    """Predicted delivery days for orders purchased on or after the cut-off, trained on earlier ones.
+
+    ``features`` names the feature set; :func:`feature_set_errors` measured the default as the better one.
+    """
+    data = _delivered_orders(t)
     train = data.where(_before_cutoff())
-    model = _delivery_pipeline(_better_features(train)).fit(train)
+    model = _delivery_pipeline(FEATURE_SETS[features]).fit(train)
     return model.transform(data.where(~_before_cutoff())).select(
         "order_id", F.col("label").cast("int").alias("actual_days"), F.col("prediction").alias("predicted_days")
     )

@@ -189,7 +189,8 @@ def sales_forecast(t: Tables, horizon_days: int = 30) -> DataFrame:
     """Daily revenue forecast for ``horizon_days`` after the last purchase day.
 
     Trend plus weekday effect: the least-squares line through daily revenue,
-    shifted by the mean residual of the forecast day's weekday.  The fit is a
+    shifted by the mean residual of the forecast day's weekday.  With a single day
+    of sales the trend stays at its revenue.  The fit is a
     one-row aggregate used through scalar subqueries, and the seven weekday
     effects are a seven-row aggregate, so nothing is collected to the driver.
     """
@@ -197,7 +198,7 @@ def sales_forecast(t: Tables, horizon_days: int = 30) -> DataFrame:
     fit = points.agg(
         F.struct(
             F.coalesce(F.regr_slope("y", "x"), F.lit(0.0)).alias("slope"),
-            F.coalesce(F.regr_intercept("y", "x"), F.lit(0.0)).alias("intercept"),
+            F.coalesce(F.regr_intercept("y", "x"), F.avg("y"), F.lit(0.0)).alias("intercept"),
         )
     ).scalar()
     slope, intercept = fit["slope"], fit["intercept"]

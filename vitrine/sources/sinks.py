@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,13 @@ def _plain_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def write_counted_extract(store: TableStore, name: str, df: DataFrame) -> int:
+    """Write a report like :func:`write_extract`; returns its number of rows, counted as they are written."""
+    written = Observation()
+    write_extract(store, name, df.observe(written, F.count(F.lit(1)).alias("rows")))
+    return written.get["rows"]
+
+
 def write_extract(store: TableStore, name: str, df: DataFrame) -> str:
     """Write a report as CSV with a header line, NULL as an empty field; a rerun replaces it.
 
@@ -31,12 +38,3 @@ def read_extract(spark: SparkSession, path: str, columns: list[str]) -> DataFram
     """An extract read back as text, every column a string and empty fields NULL."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
     return spark.read.schema(schema).option("header", True).csv(path)
-
-
-def extract_row_count(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Data rows of a written extract (the header line excluded), as a one-row frame."""
-    return (
-        spark.read.option("header", True).csv(path)
-        .agg(F.count(F.lit(1)).alias("row_count"))
-        .select(F.lit(name).alias("extract"), "row_count")
-    )

@@ -19,9 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all sessions of a cluster share: ``spark.checkpoint.dir``, or else the warehouse."""
+    """The folder that all sessions of a cluster share: ``spark.checkpoint.dir``, or else the warehouse.
+
+    By default the warehouse is a folder of one machine, which the executors of a cluster cannot see.
+    """
     configured = spark.sparkContext.getConf().get("spark.checkpoint.dir")
-    return (configured or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+    root = configured or spark.conf.get("spark.sql.warehouse.dir")
+    if not configured and not spark.sparkContext.master.startswith("local") and is_local(root):
+        raise RuntimeError("spark.checkpoint.dir must name a folder that the whole cluster shares")
+    return root.rstrip("/")
+
+
+def is_local(path: str) -> bool:
+    """Whether a path without a scheme, or with that of local files, names a folder of the machine itself."""
+    return path.startswith("file:") or ":/" not in path
 
 
 def written_once(df: DataFrame) -> DataFrame:
