@@ -60,7 +60,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 
 
 @lru_cache(maxsize=1)
@@ -110,7 +110,7 @@ class Words:
         self.text = np.searchsorted(self.offsets, self.start, side="right") - 1
         self.count = np.bincount(self.text, minlength=len(texts)).astype(np.int64)
         self.first = np.cumsum(self.count) - self.count
-        self.bytes_hash = StretchHash(_BYTE_VALUES[self.data])
+        self.bytes_hash = StretchHash(BYTE_VALUES[self.data])
         self.stretches = StretchHash(self.bytes_hash.of(self.start, self.end))
 
     def runs(self, length: int) -> np.ndarray:
