@@ -19,3 +19,9 @@ def test_documents_go_when_the_model_cannot_tell_their_language(spark):
     # Both languages have the same letters and as many of them, so that "zzz" speaks for neither.
     rows = [(1, "abab abab", "xx"), (2, "cdcd cdcd", "yy"), (3, "abab", None), (4, "zzz", None)]
     assert _kept(spark, rows) == {1, 2, 3}
+
+
+def test_documents_without_a_language_get_the_one_found(spark):
+    rows = [(1, "abab abab", "xx"), (2, "cdcd cdcd", "yy"), (3, "abab", None), (4, "cdcd", "xx")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {r.doc_id: r.lang for r in corpus_pipeline.readable_languages(spark, docs, "").collect()} == {1: "xx", 2: "yy", 3: "xx", 4: "xx"}
