@@ -19,15 +19,15 @@ from vitrine.llm.texts import checkpoint_folder
 def readable_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents in a language that the model can tell: one that is likelier than all others together.
 
-    Those without any letter or text go too.  If no document has a ``lang`` to learn from, all
-    documents with letters stay.
+    Those without any letter or text go too.  The rest without a ``lang`` get the language found.  If no
+    document has a ``lang`` to learn from, all documents with letters stay as they are.
     """
     model = languages.train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = languages.identify_languages(docs, model)
     known = found.where((F.col("lang_pred") != languages.UNKNOWN) & (F.col("score") > 0.5))
-    return known.select(*docs.columns)
+    return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
 
 
 def without_shared_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

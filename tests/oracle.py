@@ -29,6 +29,8 @@ def _norm(v):
         return None
     if isinstance(v, np.generic):
         v = v.item()
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float) and math.isnan(v):
         return None
     if isinstance(v, Decimal):

@@ -5,14 +5,16 @@ from __future__ import annotations
 from datetime import datetime
 
 import pytest
-from fixture import _rows, money, ts
+from fixture import _rows, build, money, ts
 from pyspark.sql import functions as F
 from test_fixture import rows
 
-from vitrine.plans import audit, categories, customers, delivery, reviews, sales, sellers
+from vitrine.plans import audit, categories, customers, delivery, orders, reviews, sales, sellers
 from vitrine.sources.ingest import typed_orders
 from vitrine.sources.schemas import RAW_TABLES
+from vitrine.sources.store import TableStore
 from vitrine.sources.tables import tables_from_frames
+from vitrine.sources.updates import VERSIONED_ORDERS, LatestRows
 
 
 def tables(spark, **given):
@@ -155,3 +157,40 @@ def test_references_without_a_row(spark):
     assert got["order_items.product_id"] == (3, 0, 0) and got["order_items.seller_id"] == (4, 4, 1)
     assert got["products.product_category_name"] == (1, 1, 1) and got["customers.customer_zip_code_prefix"] == (2, 1, 1)
     assert got["order_payments.order_id"] == (0, 0, 0)
+
+
+def test_orders_that_are_overdue(spark):
+    est = lambda day: dict(estimated_delivery_date=day)
+    t = tables(spark, order_headers=[order("late", "01-01", status="shipped", delivered_carrier_date="01-03", **est("01-05 23:00")), order("today", "01-10 20:00", status="created", **est("01-10")),
+                                     order("new", "01-02", status=None, **est("01-09")), order("gone", "01-02", status="canceled", **est("01-03")), order("open", "01-02", status="created"),
+                                     order("done", "01-02", status="shipped", delivered_customer_date="01-09", **est("01-03"))],
+               order_items=[item("late", seller="s2"), item("late", seller="s1"), item("late", seller="s2"), item("gone")])
+    got = rows(orders.overdue_orders(t), "order_id", "order_status", "days_overdue", "handed_over", "seller_ids")
+    assert got == [("late", "shipped", 5, True, ["s1", "s2"]), ("new", None, 1, False, [])]
+
+
+def test_wide_orders_and_cube(spark, scratch):
+    t, store = build(spark), TableStore(spark, scratch)
+    got = {r.order_id: r for r in orders.order_analysis_table(t, store).collect()}
+    a, c = got["o1"], got["o5"]
+    assert (a.customer, a.state_code, a.items, a.sellers, a.items_value, a.paid_value, a.delivery_days, a.days_late, a.reviews, a.score_total) == ("u1", "SP", 2, 2, 100, 130, 1, -3, 1, 5)
+    assert (c.items, c.sellers, c.items_value, c.paid_value, c.delivery_days, c.reviews, c.score_total) == (0, 0, None, None, None, 0, None)
+    cube = rows(orders.dashboard_sales_cube(t, store), "by_month", "by_state", "by_category", "month", "state_code", "product_category", "items", "revenue", "orders", "customers")
+    found = {r[:6]: r[6:] for r in cube}
+    assert len(found) == len(cube)
+    assert found[False, False, False, None, None, None] == (6, 300.0, 4, 3)
+    assert found[False, True, False, None, "SP", None] == (3, 130.0, 2, 1)
+    # Order o4 has an unknown state and an unknown category: groups of their own, not totals.
+    assert found[False, True, False, None, None, None] == (2, 100.0, 1, 1) and found[False, False, True, None, None, None] == (1, 90.0, 1, 1)
+    assert found[True, False, True, "2018-02", None, "beta"] == (1, 70.0, 1, 1)
+
+
+def test_versions_decide_in_whatever_order_records_come(spark, scratch, monkeypatch):
+    monkeypatch.setattr("vitrine.sources.updates.COMPACT_EVERY", 3)
+    record = lambda order_id, version, status: (order_id, None, status, None, None, None, None, None, version)
+    batches = [[record("a", 2, "shipped"), record("b", 1, "created")], [record("a", 1, "created"), record("b", 1, "created")], [record("b", 3, None)], [record("c", 1, "created"), record("b", 2, "shipped")]]
+    for name, turns in {"once": [0, 1, 2, 3], "again": [0, 1, 1, 2, 0, 3, 2]}.items():
+        table = LatestRows(TableStore(spark, scratch), name, VERSIONED_ORDERS, "order_id")
+        for k in turns:
+            table.merge(spark.createDataFrame(batches[k], VERSIONED_ORDERS), k)
+        assert sorted((r.order_id, r.version, r.order_status) for r in table.read().collect()) == [("a", 2, "shipped"), ("b", 3, None), ("c", 1, "created")]

@@ -18,6 +18,7 @@ from vitrine.plans import (
     extracts,
     geography,
     models,
+    orders,
     reviews,
     sales,
     sellers,
@@ -135,6 +136,11 @@ seller_delivery_performance = _job(delivery.seller_delivery_performance)
 state_delivery_time = _job(delivery.state_delivery_time)
 late_delivery_review_impact = _job(delivery.late_delivery_review_impact)
 
+# Orders
+overdue_orders = _job(orders.overdue_orders)
+order_analysis_table = _stored_job(orders.order_analysis_table, "extracts")
+dashboard_sales_cube = _stored_job(orders.dashboard_sales_cube, "extracts")
+
 # Reviews
 daily_review_score = _job(reviews.daily_review_score)
 daily_score_distribution = _job(reviews.daily_score_distribution)

@@ -34,6 +34,11 @@ def write_extract(store: TableStore, name: str, df: DataFrame) -> str:
     return store.write(name, _plain_text(df), fmt="csv", header=True, nullValue="", emptyValue='""')
 
 
+def write_typed_extract(store: TableStore, name: str, df: DataFrame) -> DataFrame:
+    """Write a report like :func:`write_extract` and return the file's rows with the report's column types."""
+    return store.spark.read.schema(df.schema).option("header", True).csv(write_extract(store, name, df))
+
+
 def read_extract(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """An extract read back as text, every column a string and empty fields NULL."""
     schema = T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
