@@ -173,8 +173,8 @@ def test_rows_sent_grow_with_the_number_of_near_copies(spark):
     for n in (1_000, 10_000):
         members = spark.range(1, n + 1).selectExpr("id as rep", "1L as pivot", "1L as weight")
         # All but ten classes are joined to the first one by then.
-        groups = spark.range(1, n - 9).selectExpr("id as node", "1L as component")
-        sent.append((near_duplicates._first_blocks(members).count(), near_duplicates._later_blocks(members, groups).count()))
+        links = spark.range(2, n - 9).selectExpr("1L as a", "id as b")
+        sent.append((near_duplicates._first_blocks(members).count(), near_duplicates._later_blocks(members, links).count()))
     assert all(9 < many / few < 11 for few, many in zip(*sent)) and sum(sent[1]) < 2.2 * 10_000
 
 

@@ -16,7 +16,8 @@ of ``SIMILARITY`` or more; linked documents form groups.  Steps:
    A block hands on only the links that join parts not joined yet, never all pairs.
 5. If a pivot needs several blocks, classes that are not joined to its centre by then are
    compared with all others of the pivot.  Near copies of one text are joined already, so the rows sent
-   grow in proportion to their number, not with its square.
+   grow in proportion to their number, not with its square.  Matching coordinates come first here too, in
+   rows of their own, so that full sets are only sent of classes that may be linked.
 6. Connected components of these links are the groups.
 """
 
@@ -100,7 +101,7 @@ def _kept_pivots(classes: DataFrame) -> DataFrame:
 
 
 def _own(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("rep"), F.col(blocks)).cast("int")
+    return F.pmod(F.xxhash64("rep"), F.greatest(F.col(blocks), F.lit(1))).cast("int")
 
 
 def _first_blocks(members: DataFrame) -> DataFrame:
@@ -110,19 +111,48 @@ def _first_blocks(members: DataFrame) -> DataFrame:
     return members.join(sizes, "pivot").select("pivot", "blocks", F.explode(places).alias("i"), F.lit(0).alias("j"), "rep")
 
 
-def _later_blocks(members: DataFrame, groups: DataFrame) -> DataFrame:
-    """Blocks in which classes that are not joined to their pivot's centre meet all others: ``pivot``, ``i``, ``j``, ``rep``."""
-    known = stored(members.join(groups, F.col("rep") == F.col("node"), "left").select("pivot", "rep", "weight", F.coalesce("component", "rep").alias("component")))
-    centres = known.groupBy("pivot").agg(F.min(F.struct("rep", "component")).alias("centre"), F.ceil(F.sum("weight") / BLOCK).cast("int").alias("blocks"))
-    apart = known.join(centres, "pivot").where("component <> centre.component").drop("centre")
-    counts = apart.groupBy("pivot").agg(F.first("blocks").alias("blocks"), F.ceil(F.sum("weight") / BLOCK).cast("int").alias("turns"))
-    meeting = apart.join(counts.select("pivot", "turns"), "pivot").select("pivot", _own("turns").alias("i"), F.explode(F.expr("sequence(0, blocks - 1)")).alias("j"), "rep")
-    others = known.join(counts, "pivot").select("pivot", F.explode(F.expr("sequence(0, turns - 1)")).alias("i"), _own("blocks").alias("j"), "rep")
-    return meeting.union(others).distinct()
+def _later_blocks(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Blocks in which classes that are not joined to their pivot's centre meet all others: ``pivot``, ``i``, ``j``, ``rep``, ``joined``.
+
+    Classes apart have the first blocks to themselves.  Two blocks meet unless all their classes are joined.
+    """
+    centres = members.groupBy("pivot").agg(F.min("rep").alias("centre"))
+    joined = links.select(F.col("a").alias("centre"), F.col("b").alias("rep"), F.lit(True).alias("linked")).distinct()
+    known = members.join(centres, "pivot").join(joined, ["centre", "rep"], "left")
+    known = stored(known.select("pivot", "rep", "weight", F.coalesce("linked", F.col("rep") == F.col("centre")).alias("joined")))
+    blocks = lambda which: F.coalesce(F.ceil(F.sum(F.when(which, F.col("weight"))) / BLOCK).cast("int"), F.lit(0))
+    sizes = known.groupBy("pivot").agg(blocks(~F.col("joined")).alias("apart"), blocks(F.col("joined")).alias("together")).where("apart > 0")
+    own = F.when(F.col("joined"), F.col("apart") + _own("together")).otherwise(_own("apart"))
+    others = F.expr("sequence(0, apart - 1 + if(joined, 0, together))")
+    dealt = known.join(sizes, "pivot").select("pivot", "rep", "joined", own.alias("own"), F.explode(others).alias("other"))
+    return dealt.select("pivot", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "rep", "joined")
+
+
+def _may_be_linked(members: DataFrame, links: DataFrame, classes: DataFrame) -> DataFrame:
+    """The rows of ``_later_blocks`` whose class has a likely partner in its block, unless both are joined already."""
+    # Seven bits of a coordinate tell nearly all values apart.
+    short = F.expr("transform(signature, x -> cast(x & 127 as tinyint))").alias("coordinates")
+    rows = _later_blocks(members, links).join(classes.select("rep", "n_shingles", short), "rep")
+    return rows.groupBy("pivot", "i", "j").applyInPandas(_with_partner, "pivot long, i int, j int, rep long")
+
+
+def _with_partner(group: pd.DataFrame) -> pd.DataFrame:
+    coordinates = np.stack(group["coordinates"].to_list()).astype(np.int8)
+    sizes, apart = group["n_shingles"].to_numpy(), ~group["joined"].to_numpy(bool)
+    found = np.zeros(len(group), bool)
+    for k in range(len(group) - 1):
+        near = (coordinates[k + 1 :] == coordinates[k]).sum(axis=1) >= MATCHES
+        near &= (apart[k + 1 :] | apart[k]) & (np.minimum(sizes[k + 1 :], sizes[k]) >= SIMILARITY * np.maximum(sizes[k + 1 :], sizes[k]))
+        found[k] |= near.any()
+        found[k + 1 :] |= near
+    return group.loc[found, ["pivot", "i", "j", "rep"]]
 
 
 def spanning_links(reps: list, coordinates: np.ndarray, sets: list[np.ndarray]) -> list[tuple]:
-    """Links among a few classes that join all that any link joins, the likeliest tried first."""
+    """Links from the first class of each linked part to its others; ``reps`` come in order.
+
+    The likeliest pairs are compared first, and none that is joined already.
+    """
     parent = list(range(len(reps)))
 
     def root(x: int) -> int:
@@ -139,7 +169,6 @@ def spanning_links(reps: list, coordinates: np.ndarray, sets: list[np.ndarray])
         a.append(np.full(len(near), i))
         b.append(near + i + 1)
         matches.append(n[near])
-    links = []
     if a:
         a, b = np.concatenate(a), np.concatenate(b)
         for k in np.argsort(-np.concatenate(matches), kind="stable").tolist():
@@ -150,9 +179,9 @@ def spanning_links(reps: list, coordinates: np.ndarray, sets: list[np.ndarray])
             both.sort()
             common = int((both[1:] == both[:-1]).sum())
             if 100 * common >= 100 * SIMILARITY * (len(both) - common):
-                parent[root(x)] = root(y)
-                links.append((reps[x], reps[y]))
-    return links
+                low, high = sorted((root(x), root(y)))
+                parent[high] = low
+    return [(reps[root(k)], reps[k]) for k in range(len(reps)) if root(k) != k]
 
 
 def _linked(group: pd.DataFrame) -> pd.DataFrame:
@@ -199,13 +228,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = stored(named.groupBy(*key).agg(F.min("doc_id").alias("rep"), F.first("signature").alias("signature")))
     members = stored(_kept_pivots(classes))
     first = stored(_first_blocks(members))
-    links = _links(docs, first.drop("blocks"))
-    groups = connected_components(links)
+    links = stored(_links(docs, first.drop("blocks")))
     large = first.where("blocks > 1").select("pivot").distinct()
     if not large.isEmpty():
-        later = stored(_later_blocks(members.join(large, "pivot", "left_semi"), groups))
-        # Each group found so far is a star around its smallest class.
-        groups = connected_components(groups.selectExpr("node a", "component b").union(_links(docs, later)))
+        later = stored(_may_be_linked(members.join(large, "pivot", "left_semi"), links, classes))
+        links = links.union(_links(docs, later))
+    groups = connected_components(links)
 
     component = F.coalesce("component", "rep", "doc_id")
     return (
