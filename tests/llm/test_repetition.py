@@ -7,10 +7,11 @@ import re
 from collections import defaultdict
 
 import corpora
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from vitrine.llm import lines, near_duplicates, passages
+from vitrine.llm import lines, near_duplicates, passages, sketches
 from vitrine.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -41,6 +42,25 @@ def test_repeated_passages_go_wherever_they_start(spark, seed):
     assert sum(x[2] for x in want.values()) > 500
 
 
+def test_frequent_passages_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(passages, "FREQUENT", 5)
+    texts = corpora.repeating_texts(2) + ["the same passage of more than twenty words " * 5 + str(k % 3) for k in range(40)]
+    got = {r.doc_id: (r.text or "", r.n_words, r.n_removed) for r in passages.remove_repeated_passages(corpora.documents(spark, texts)).collect()}
+    assert got == _without_repeated_passages([(k + 1, t) for k, t in enumerate(texts)])
+
+
+def test_sketches_grow_with_the_corpus_and_go_on_filtering(spark):
+    n = 1 << 26  # twice the cells of the smallest sketch
+    once = spark.range(0, n, numPartitions=16).select(F.xxhash64("id"))
+    twice = spark.range(-1_000, 0).select(F.xxhash64("id"))
+    values = lambda batch: [batch.column(0).to_numpy().view(np.uint64)]
+    found = sketches.sketch(once.union(twice).union(twice), values, sketches.bits_for(n))
+    hashes = lambda df: np.array([r[0] for r in df.collect()], np.int64).view(np.uint64)
+    assert found.repeated(hashes(twice)).all()
+    assert found.repeated(hashes(once.limit(20_000))).mean() < 0.2
+    assert sketches.bits_for(0) == sketches.LEAST_BITS and sketches.bits_for(1 << 40) == sketches.MOST_BITS
+
+
 def _without_shared_lines(docs: list[tuple[int, str | None]]) -> dict:
     key = lambda line: re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\x0b\x0c\r"))
     holders = defaultdict(set)

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.components import connected_components
-from vitrine.llm.sketches import sketch_of
+from vitrine.llm.sketches import bits_for, sketch_of
 from vitrine.llm.texts import Words, from_texts, mixed, stored
 
 SHINGLE = 5
@@ -193,7 +193,7 @@ def _linked(group: pd.DataFrame) -> pd.DataFrame:
 
 def _full_sets(docs: DataFrame, reps: DataFrame) -> DataFrame:
     """Shingle sets and short coordinates of the documents in ``reps``, and of few others."""
-    members = docs.sparkSession.sparkContext.broadcast(sketch_of(reps.select(F.xxhash64("rep"))))
+    members = docs.sparkSession.sparkContext.broadcast(sketch_of(reps.select(F.xxhash64("rep")), bits_for(reps.count())))
 
     def compute(piece: pa.RecordBatch) -> list:
         wanted = members.value.repeated(piece.column("rep_hash").to_numpy().view(np.uint64))

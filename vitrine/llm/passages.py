@@ -11,9 +11,10 @@ to a shuffle would cost many times its size, so:
 3. Anchors estimated repeated are counted exactly.  If all occurrences of one have the same
    surroundings, these are compared as a whole; otherwise window by window.
 4. The comparison is exact grouping; all but the first of equal stretches are removed.
+   Stretches with a frequent anchor are dealt out over ``SPREAD`` tasks when they look up the first.
 
-The sketches have a fixed size.  On a corpus that overfills them more anchors pass on to the
-exact steps; the result is the same.
+The sketches grow with the corpus up to a bound.  On a corpus that overfills them more anchors
+pass on to the exact steps; the result is the same.
 
 Documents are told apart by doc_id and text.  Rows that repeat both are one document; rows
 that share only the doc_id count as consecutive documents.  A missing doc_id sorts first.  A
@@ -29,11 +30,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitrine.llm.sketches import PARTS, Sketch, counted, merged_sketch, sketch_of
+from vitrine.llm.sketches import bits_for, sketch, sketch_of
 from vitrine.llm.texts import Words, from_texts, pieces, unused
 
 WINDOW = 20
 ANCHOR = 8
+BYTES_PER_ANCHOR = 32
+"""In running text of many languages; sketches are sized by it."""
+FREQUENT = 10_000
+"""Occurrences from which an anchor counts as frequent."""
+SPREAD = 64
+_FREQUENT_MARK = 0x5555555555555555
 
 
 def anchored_stretches(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -49,11 +56,8 @@ def anchored_stretches(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return grams[anchor[new]], starts[new], np.diff(np.r_[new, len(starts)])
 
 
-def _sketch_of_anchors(docs: DataFrame) -> Sketch:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return counted(anchored_stretches(Words(p.column("text")))[0] for b in batches for p in pieces(b, "text"))
-
-    return merged_sketch(docs.select("text").mapInArrow(run, PARTS))
+def _anchors(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    return (anchored_stretches(Words(piece.column("text")))[0] for piece in pieces(batch, "text"))
 
 
 def repeated_stretches(docs: DataFrame) -> DataFrame:
@@ -63,7 +67,9 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     """
     sc = docs.sparkSession.sparkContext
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    maybe = sc.broadcast(_sketch_of_anchors(docs))
+    n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = bits_for(n_bytes // BYTES_PER_ANCHOR + 1)
+    maybe = sc.broadcast(sketch(docs.select("text"), _anchors, bits))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -80,9 +86,11 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
         .groupBy("anchor")
         .agg(F.count("*").alias("n"), F.min("around").alias("least"), F.max("around").alias("most"))
         .where("n > 1")
-        .select(F.when(F.expr("least = most"), F.col("anchor")).otherwise(F.expr("~anchor")).alias("kind"))
     )
-    kinds = sc.broadcast(sketch_of(anchors))
+    # How an anchor is compared, and whether it is frequent, are told by values made from it.
+    kind = F.when(F.expr("least = most"), F.col("anchor")).otherwise(F.expr("~anchor"))
+    frequent = F.when(F.col("n") >= FREQUENT, F.col("anchor").bitwiseXOR(F.lit(_FREQUENT_MARK)))
+    kinds = sc.broadcast(sketch_of(anchors.select(F.explode(F.array_compact(F.array(kind, frequent)))), bits))
 
     def stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,14 +108,23 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
                 columns = [piece.column("doc_id").take(pa.array(text)), piece.column("text_hash").take(pa.array(text))]
                 columns += [pa.array(x.view(np.int64)) for x in (anchor[of], words.stretches.of(start, start + length))]
                 columns += [pa.array(x, pa.int32()) for x in (start - words.first[text], length)]
-                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "anchor", "words", "start", "length"])
+                columns.append(pa.array(kinds.value.repeated(anchor ^ np.uint64(_FREQUENT_MARK))[of]))
+                yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_hash", "anchor", "words", "start", "length", "frequent"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    found = docs.mapInArrow(stretches, f"doc_id {id_type}, text_hash long, anchor long, words long, start int, length int")
+    schema = f"doc_id {id_type}, text_hash long, anchor long, words long, start int, length int, frequent boolean"
+    found = docs.mapInArrow(stretches, schema)
     place = F.struct("doc_id", "text_hash", "start")
-    earliest = found.groupBy("anchor", "words").agg(F.min(place).alias("earliest"), F.count("*").alias("n")).where("n > 1")
+    earliest = (
+        found.groupBy("anchor", "words")
+        .agg(F.min(place).alias("earliest"), F.count("*").alias("n"), F.max("frequent").alias("frequent"))
+        .where("n > 1")
+        .select("anchor", "words", "earliest", F.explode(F.expr(f"sequence(0, if(frequent, {SPREAD - 1}, 0))")).alias("part"))
+    )
+    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(SPREAD)).cast("int")).otherwise(0)
     return (
-        found.join(earliest, ["anchor", "words"])
+        found.withColumn("part", part)
+        .join(earliest, ["anchor", "words", "part"])
         .where(~place.eqNullSafe(F.col("earliest")))
         .select("doc_id", "text_hash", "start", "length")
     )
