@@ -11,7 +11,7 @@ to a shuffle would cost many times its size, so:
 3. Anchors estimated repeated are counted exactly.  If all occurrences of one have the same
    surroundings, these are compared as a whole; otherwise window by window.
 4. The comparison is exact grouping; all but the first of equal stretches are removed.
-   Stretches with a frequent anchor are dealt out over ``SPREAD`` tasks when they look up the first.
+   Stretches with a frequent anchor are first compared in ``SPREAD`` parts, then the first of each part.
 
 The sketches grow with the corpus up to a bound.  On a corpus that overfills them more anchors
 pass on to the exact steps; the result is the same.
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrine.llm.sketches import bits_for, sketch, sketch_of
@@ -114,20 +114,12 @@ def repeated_stretches(docs: DataFrame) -> DataFrame:
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, text_hash long, anchor long, words long, start int, length int, frequent boolean"
     found = docs.mapInArrow(stretches, schema)
-    place = F.struct("doc_id", "text_hash", "start")
-    earliest = (
-        found.groupBy("anchor", "words")
-        .agg(F.min(place).alias("earliest"), F.count("*").alias("n"), F.max("frequent").alias("frequent"))
-        .where("n > 1")
-        .select("anchor", "words", "earliest", F.explode(F.expr(f"sequence(0, if(frequent, {SPREAD - 1}, 0))")).alias("part"))
-    )
-    part = F.when(F.col("frequent"), F.pmod(F.xxhash64("doc_id", "start"), F.lit(SPREAD)).cast("int")).otherwise(0)
-    return (
-        found.withColumn("part", part)
-        .join(earliest, ["anchor", "words", "part"])
-        .where(~place.eqNullSafe(F.col("earliest")))
-        .select("doc_id", "text_hash", "start", "length")
-    )
+    part = F.when(F.col("frequent"), 1 + F.pmod(F.xxhash64("doc_id", "start"), F.lit(SPREAD))).otherwise(0)
+    # Rows of a repeated document tie, so that none of them counts as later than the other.
+    place = lambda *keys: F.rank().over(Window.partitionBy(*keys).orderBy("doc_id", "text_hash", "start"))
+    dealt = found.withColumn("part", part).drop("frequent").withColumn("place", place("anchor", "words", "part"))
+    first_of_parts = dealt.where("part > 0 and place = 1").withColumn("place", place("anchor", "words"))
+    return dealt.where("place > 1").union(first_of_parts.where("place > 1")).select("doc_id", "text_hash", "start", "length")
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
