@@ -194,3 +194,21 @@ def test_versions_decide_in_whatever_order_records_come(spark, scratch, monkeypa
         for k in turns:
             table.merge(spark.createDataFrame(batches[k], VERSIONED_ORDERS), k)
         assert sorted((r.order_id, r.version, r.order_status) for r in table.read().collect()) == [("a", 2, "shipped"), ("b", 3, None), ("c", 1, "created")]
+
+
+def test_cube_counts_each_order_and_person_once(spark):
+    t = tables(spark, order_headers=[order("a", "01-01"), order("b", "02-01"), order("c", "02-02", customer="c2"), order("d", "02-03", customer="ghost"), order("a", "02-04", customer="c2")],
+               customers=[dict(customer_id="c1", customer_unique_id="u"), dict(customer_id="c2", customer_unique_id="v")],
+               order_items=[item("a"), item("a", product="p2"), item("a"), item("b", product="p2"), item("c"), item("d"), item("x")],
+               products=[dict(product_id="p1", product_category_name="A"), dict(product_id="p2", product_category_name="B")],
+               category_names=[dict(product_category_name=x, product_category_name_english=x) for x in "AB"])
+    cube = orders.sales_cube(t)
+    got = {r[:5]: r[5:] for r in rows(cube, "by_month", "by_state", "by_category", "month", "product_category", "items", "orders", "customers")}
+    assert got[False, False, False, None, None] == (9, 4, 2)
+    assert got[True, False, False, "2018-01", None] == (3, 1, 1) and got[True, True, False, "2018-02", None] == (6, 4, 2)
+    assert got[False, False, True, None, "A"] == (6, 3, 2) and got[False, True, True, None, "B"] == (3, 2, 2)
+    assert got[True, True, True, "2018-02", "A"] == (4, 3, 1) and got[True, False, True, "2018-02", "B"] == (2, 2, 2)
+    # Only sums per cell are copied for the eight ways, never the rows of orders or persons.
+    plan = cube._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    copied = [line for line in plan if "Expand" in line]
+    assert copied and not any("order_id" in line or "customer#" in line for line in copied)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vitrine.functions.columns import days_between, month_string, purchase_date
 from vitrine.functions.numeric import money
+from vitrine.operators.cube_marks import marked, with_marks
 from vitrine.plans.categories import item_categories
 from vitrine.plans.geography import locations_of
 from vitrine.sources.sinks import write_typed_extract
@@ -94,23 +95,31 @@ def order_analysis_table(t: Tables, store: TableStore) -> DataFrame:
 def sales_cube(t: Tables) -> DataFrame:
     """Item sales split by month, customer state and category in all eight ways.
 
-    Distinct orders and persons cannot be added up, so every way is counted by
-    itself.  Items are summed per order and category first.
+    Distinct orders and persons cannot be added up, but marks of their first rows
+    can.  So items are summed per order, per person and per cell, and only the cells
+    are split in all ways.
     """
     per_order = item_categories(t).groupBy("order_id", F.col("category").alias("product_category")).agg(
         F.count(F.lit(1)).alias("items"), F.sum("price").alias("revenue")
     )
     orders = t.orders.select("order_id", "customer_id", month_string().alias("month")).join(_people(t), "customer_id", "left")
     split = {"by_month": "month", "by_state": "state_code", "by_category": "product_category"}
-    cube = per_order.join(orders, "order_id").cube(*split.values()).agg(
+    columns = list(split.values())
+
+    def summed(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.sum(c).alias(c) for c in rows.columns if c not in ("order_id", "customer_id", "customer", *columns)))
+
+    per_person = summed(with_marks(per_order.join(orders, "order_id"), "order_id", columns, "orders"), ["customer", *columns])
+    cells = summed(with_marks(per_person, "customer", columns, "customers"), columns)
+    cube = cells.cube(*columns).agg(
         *((F.grouping(column) == 0).alias(name) for name, column in split.items()),
         F.sum("items").alias("items"),
         money(F.sum("revenue")).alias("revenue"),
-        F.countDistinct("order_id").alias("orders"),
-        F.countDistinct("customer").alias("customers"),
+        marked("orders", columns).alias("orders"),
+        marked("customers", columns).alias("customers"),
     )
     # Without any item the grand total has no row either.
-    return cube.where("items > 0").select(*split, *split.values(), "items", "revenue", "orders", "customers")
+    return cube.where("items > 0").select(*split, *columns, "items", "revenue", "orders", "customers")
 
 
 def dashboard_sales_cube(t: Tables, store: TableStore) -> DataFrame:
