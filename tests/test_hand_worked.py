@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import datetime
 
 import pytest
@@ -9,7 +10,7 @@ from fixture import _rows, build, money, ts
 from pyspark.sql import functions as F
 from test_fixture import rows
 
-from vitrine.plans import audit, categories, customers, delivery, orders, reviews, sales, sellers
+from vitrine.plans import audit, categories, customers, delivery, extracts, geography, orders, reviews, sales, sellers, shipping
 from vitrine.sources.ingest import typed_orders
 from vitrine.sources.schemas import RAW_TABLES
 from vitrine.sources.store import TableStore
@@ -212,3 +213,23 @@ def test_cube_counts_each_order_and_person_once(spark):
     plan = cube._jdf.queryExecution().optimizedPlan().toString().splitlines()
     copied = [line for line in plan if "Expand" in line]
     assert copied and not any("order_id" in line or "customer#" in line for line in copied)
+
+
+def test_extracts_share_their_joins_without_changing_a_report(spark, scratch):
+    done = dict(delivered_customer_date="01-05")
+    t = tables(spark, order_headers=[order("a", "01-01", **done), order("b", "01-02", customer="c2", **done), order("c", "01-02", customer="ghost", **done), order("d", "01-03", customer=None), order("e", "01-03")],
+               customers=[dict(customer_id=c, customer_unique_id=c, customer_state="SP", customer_zip_code_prefix=z) for c, z in [("c1", 5), ("c2", 6), ("c2", 7), ("idle", 8), (None, 5)]],
+               order_items=[item("a", freight=2), item("a", seller="s2", freight=3), item("a", freight=4), item("b"), item("c", product="p2"), item("d", seller="s3"), item("x")],
+               order_payments=[payment("a", 7), payment("a", 8, n=2), payment("b", 9), payment("d", 1), payment("x", 5)],
+               products=[dict(product_id="p1", product_weight_g=100)],
+               sellers=[dict(seller_id="s1", seller_state="SP", seller_zip_code_prefix=5), dict(seller_id="s2", seller_state="SP", seller_zip_code_prefix=9)],
+               geolocation=[dict(geolocation_zip_code_prefix=z, geolocation_lat=float(z), geolocation_lng=1.0) for z in (5, 6, 8)])
+    shared = extracts.with_shared_joins(t, TableStore(spark, scratch))
+    for report in (shipping.shipping_distance, shipping.zip_weight_flow, shipping.zip_shipment_flow, shipping.zip_freight_flow, geography.state_sales, geography.daily_zip_sales):
+        found = report(shared)
+        assert Counter(found.collect()) == Counter(report(t).collect()) != Counter(), report.__name__
+        # None joins orders with customers again; paired rows are copied after sorting.
+        assert "customer_unique_id" not in found._jdf.queryExecution().optimizedPlan().toString()
+    plan = shipping.shipping_distance(shared)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Sort")
+    assert shipping.shipping_distance(shared).count() == 2 * 3 * 3 + 2 + 1

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -59,6 +60,12 @@ def write_extracts(t: Tables, store: TableStore, reports: dict[str, Report]) ->
     return store.spark.createDataFrame(counts, "extract string, row_count long").orderBy("extract")
 
 
+def with_shared_joins(t: Tables, store: TableStore) -> Tables:
+    """Store orders with their customers, and with their sellers' places, which six of the exploratory reports share."""
+    placed = replace(t, customer_orders=store.replace("customer_orders", geography.customer_orders(t)))
+    return replace(placed, order_routes=store.replace("order_routes", shipping.order_routes(placed)))
+
+
 def main_dashboard_extracts(t: Tables, store: TableStore) -> DataFrame:
     """The six main dashboard reports as CSV extracts."""
     return write_extracts(t, store, MAIN_REPORTS)
@@ -66,4 +73,4 @@ def main_dashboard_extracts(t: Tables, store: TableStore) -> DataFrame:
 
 def other_report_extracts(t: Tables, store: TableStore) -> DataFrame:
     """The eleven exploratory reports as CSV extracts."""
-    return write_extracts(t, store, OTHER_REPORTS)
+    return write_extracts(with_shared_joins(t, store), store, OTHER_REPORTS)

@@ -105,8 +105,29 @@ def _order_payments(t: Tables) -> DataFrame:
     return t.payments.groupBy("order_id").agg(F.sum("payment_value").alias("paid"))
 
 
+def customer_orders(t: Tables) -> DataFrame:
+    """Orders with their customer's place and payment total, for jobs that store them for several reports.
+
+    Orders without a customer row and customers without an order are kept;
+    ``has_order`` and ``has_customer`` are NULL where that side is missing.
+    """
+    orders = t.orders.select(
+        "order_id",
+        "customer_id",
+        "order_purchase_timestamp",
+        F.col("order_delivered_customer_date").isNotNull().alias("delivered"),
+        F.lit(True).alias("has_order"),
+    ).join(_order_payments(t), "order_id", "left")
+    customers = t.customers.select(
+        "customer_id", "customer_state", "customer_zip_code_prefix", F.lit(True).alias("has_customer")
+    )
+    return orders.join(customers, "customer_id", "full").drop("customer_id")
+
+
 def _customer_orders_paid(t: Tables) -> DataFrame:
     """Every customer row with its orders (if any) and each order's payment total."""
+    if t.customer_orders is not None:
+        return t.customer_orders.where("has_customer")
     orders = t.orders.select("order_id", "customer_id", "order_purchase_timestamp").join(
         _order_payments(t), "order_id", "left"
     )

@@ -42,6 +42,13 @@ def order_customer_state(t: Tables) -> DataFrame:
 
 def _customer_orders(t: Tables) -> DataFrame:
     """Orders with the stored state and postcode prefix (``_customer``) of their customer row."""
+    if t.customer_orders is not None:
+        return t.customer_orders.where("has_order").select(
+            "order_id",
+            F.col("delivered").alias("_delivered"),
+            "customer_state",
+            F.col("customer_zip_code_prefix").alias("_customer"),
+        )
     customers = t.customers.select(
         "customer_id", "customer_state", F.col("customer_zip_code_prefix").alias("_customer")
     )
@@ -61,6 +68,23 @@ def _payments_per_order(t: Tables) -> DataFrame:
     return t.payments.groupBy("order_id").agg(F.count(F.lit(1)).alias("_payments"))
 
 
+def _paired_orders(t: Tables, paid: bool = False) -> DataFrame:
+    """Per order and seller place: its items ``_n``, the order's items and freight, and the customer's place.
+
+    With ``paid``, only orders that have payments, and how many.
+    """
+    if t.order_routes is not None:
+        return t.order_routes.where("_payments IS NOT NULL") if paid else t.order_routes
+    totals = {"_items": F.count(F.lit(1)), "_freight": F.sum("freight_value")}
+    rows = paired_groups(_seller_items(t), "_seller", totals).join(_customer_orders(t), "order_id")
+    return rows.join(_payments_per_order(t), "order_id") if paid else rows
+
+
+def order_routes(t: Tables) -> DataFrame:
+    """What the paired postcode flows and distances start from, for jobs that store it for all of them."""
+    return _paired_orders(t).drop("customer_state").join(_payments_per_order(t), "order_id", "left")
+
+
 def _distance() -> Column:
     return F.sqrt(
         F.pow(F.col("customer_latitude") - F.col("seller_latitude"), 2)
@@ -201,14 +225,12 @@ def shipping_distance(t: Tables) -> DataFrame:
 
     An order with ``p`` payments and ``n`` items has ``p·n`` customer-side rows,
     each meeting its ``n`` seller-side rows: ``p·n·n_z`` identical rows per
-    seller place ``z``.  The copies come from counts; the output is this large
-    by definition.
+    seller place ``z``.  The copies come from counts, after sorting; the output
+    is this large by definition.
     """
-    groups = paired_groups(_seller_items(t), "_seller", {"_items": F.count(F.lit(1))})
-    paid = groups.join(_customer_orders(t), "order_id").join(_payments_per_order(t), "order_id")
-    rows = repeated(_located(paid, locations_of(t)), ["_payments", "_items", "_n"])
+    copies = ["_payments", "_items", "_n"]
     # Order and seller place after the distance, so that the rows without one are split as well.
-    return rows.select(
+    rows = _located(_paired_orders(t, paid=True), locations_of(t)).select(
         "order_id",
         "customer_zip_code_prefix",
         _distance().alias("shipping_distance"),
@@ -216,7 +238,9 @@ def shipping_distance(t: Tables) -> DataFrame:
         "customer_longitude",
         "seller_latitude",
         "seller_longitude",
+        *copies,
     ).orderBy(F.col("shipping_distance").desc_nulls_last(), "order_id", "seller_latitude", "seller_longitude")
+    return repeated(rows, copies)
 
 
 def _shipments(t: Tables) -> DataFrame:
@@ -273,17 +297,14 @@ def zip_weight_flow(t: Tables) -> DataFrame:
 
 def zip_shipment_flow(t: Tables) -> DataFrame:
     """Delivered item pairings per prefix route: ``n·n_z`` for a delivered order, else 0."""
-    groups = paired_groups(_seller_items(t), "_seller", {"_items": F.count(F.lit(1))})
     pairs = F.when(F.col("_delivered"), F.col("_items") * F.col("_n")).otherwise(0)
-    return _route_sums(groups.join(_customer_orders(t), "order_id"), t, F.sum(pairs), "no_of_shipments")
+    return _route_sums(_paired_orders(t), t, F.sum(pairs), "no_of_shipments")
 
 
 def zip_freight_flow(t: Tables) -> DataFrame:
     """Freight per prefix route as the dashboard wrote it: ``p·F·n_z`` per order and seller place."""
-    groups = paired_groups(_seller_items(t), "_seller", {"_freight": F.sum("freight_value")})
-    rows = groups.join(_customer_orders(t), "order_id").join(_payments_per_order(t), "order_id")
     freight = F.sum(F.col("_freight") * F.col("_payments") * F.col("_n"))
-    flow = _route_sums(rows, t, freight, "total_freight_value")
+    flow = _route_sums(_paired_orders(t, paid=True), t, freight, "total_freight_value")
     return flow.withColumn("total_freight_value", money(F.col("total_freight_value")))
 
 
